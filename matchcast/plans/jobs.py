@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.functions.labels import score_text, tier, verdict_label
-from matchcast.functions.poisson import MARKETS
+from matchcast.functions.poisson import MARKETS, with_markets
 from matchcast.operators import matches as M
-from matchcast.operators import model, ratings, reports
+from matchcast.operators import (backtest, cleaning, fitting, graph, model, profiling, ratings,
+                                 reports, sketches, snapshots)
 from matchcast.plans import predictions as P
-from matchcast.sources.tables import read_fixtures
+from matchcast.session import scratch_path
+from matchcast.sources import feeds, league_files
+from matchcast.sources.tables import (TEXT_COLUMNS, read_drop_rows, read_drops, read_feed_lines,
+                                     read_feed_names, read_fixtures)
 
 KEY = ["source_file", "row_no"]
 
@@ -317,3 +321,260 @@ def team_form_report(spark, data_dir, as_of=None):
            .join(side("away", "away_team"), "away_team", "left"))
     return out.select("market", "rank", "match", *[f"home_{c}" for c in cols],
                       *[f"away_{c}" for c in cols])
+
+
+# ---------------------------------------------------------------- profiling
+
+def list_leagues(spark, data_dir):
+    """League names of the league filter, with their sorted position."""
+    return profiling.list_leagues(_matches(spark, data_dir))
+
+
+def list_matchdays(spark, data_dir):
+    """Matchday values of each league's filter, per view, highest first."""
+    return profiling.list_matchdays(_matches(spark, data_dir)).select(
+        "view", "league", "matchday", "position")
+
+
+def league_profile(spark, data_dir):
+    """Per league: counts, teams, date range and dirty values of the load."""
+    m = _matches(spark, data_dir)
+    return profiling.league_profile(m, M.team_appearances(m, keep=("league",)))
+
+
+def repeated_rows(spark, data_dir):
+    """Lines repeated within a league file."""
+    return profiling.repeated_rows(read_fixtures(spark, data_dir))
+
+
+def date_order_breaks(spark, data_dir):
+    """Rows listed after a later-dated row of the same file."""
+    return profiling.date_order_breaks(_matches(spark, data_dir)).select(
+        *KEY, "match_date", "prior_max")
+
+
+def shared_team_names(spark, data_dir):
+    """Exact team names found in more than one league."""
+    apps = M.team_appearances(_matches(spark, data_dir), keep=("league",))
+    return profiling.shared_team_names(apps).select(
+        "team", "leagues", "n_leagues", "n_files", "appearances")
+
+
+def team_records(spark, data_dir):
+    """Per league and team: played, wins, draws, losses and goals."""
+    apps = M.team_appearances(_matches(spark, data_dir), keep=("league",))
+    return profiling.team_records(apps)
+
+
+# ---------------------------------------------------------------- backtests
+
+def pick_accuracy_by_league(spark, data_dir):
+    """Per league and market: hits, hit rate, mean stated probability, Brier score."""
+    return backtest.pick_accuracy(P.grade_history(_matches(spark, data_dir))).select(
+        "league", "market", "n", "hits", "hit_rate", "mean_p", "brier")
+
+
+def calibration_by_tier(spark, data_dir):
+    """Observed hit rate per market and confidence tier."""
+    return backtest.calibration_by_tier(P.grade_history(_matches(spark, data_dir))).select(
+        "market", "tier", "n", "mean_p", "hit_rate")
+
+
+def point_in_time_grades(spark, data_dir):
+    """True backtest: grades from ratings of strictly earlier days."""
+    return backtest.point_in_time_grades(_matches(spark, data_dir)).select(
+        *KEY, "match_date", "home_units", "away_units", "pick", "p_pick", "p_over15",
+        "p_over25", "p_btts", "hit_pick", "hit_over15", "hit_over25", "hit_btts")
+
+
+def calibrate_market_probabilities(spark, data_dir):
+    """Pending probabilities mapped to the hit rates observed at that level."""
+    m = _matches(spark, data_dir)
+    return backtest.calibrate_markets(P.grade_history(m), P.predict_fixtures(m))
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_distinct_teams_by_league(spark, data_dir):
+    """Estimated distinct team names per league."""
+    apps = M.team_appearances(_matches(spark, data_dir), keep=("league",))
+    return sketches.approx_distinct_teams(apps)
+
+
+def approx_goal_quantiles(spark, data_dir):
+    """Approximate quantiles of total goals per league."""
+    return sketches.approx_goal_quantiles(_matches(spark, data_dir))
+
+
+def approx_frequent_teams(spark, data_dir):
+    """Team names holding a large share of all appearances."""
+    return sketches.frequent_teams(M.team_appearances(_matches(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- models
+
+def team_clusters(spark, data_dir):
+    """Components of teams linked by having met."""
+    m = _matches(spark, data_dir).select("home_team", "away_team")
+    nodes = m.select(F.col("home_team").alias("node")).unionByName(
+        m.select(F.col("away_team").alias("node"))).distinct()
+    edges = m.select(F.col("home_team").alias("src"), F.col("away_team").alias("dst"))
+    return graph.connected_components(nodes, edges).select(
+        F.col("node").alias("team"), "cluster", "size")
+
+
+def fit_team_goal_rates(spark, data_dir):
+    """Attack and defence rates fitted by penalised Poisson likelihood."""
+    return fitting.fit_goal_rates(_matches(spark, data_dir))
+
+
+def predict_with_fitted_rates(spark, data_dir):
+    """Pending fixtures scored with the fitted rates on the truncated grid."""
+    m = _matches(spark, data_dir)
+    fitted = fitting.fit_goal_rates(m).checkpoint()
+    pred = P.predict_fixtures(m).select(*KEY, "home_team", "away_team")
+    return fitted_markets(pred, fitted)
+
+
+def fitted_markets(fixtures, fitted):
+    """Home and away means from fitted rates, and the six grid markets."""
+    rates = fitted.select("team", "attack", "defence", "intercept", "home_adv")
+    home = rates.withColumnsRenamed({"team": "home_team", "attack": "h_att", "defence": "h_def"})
+    away = rates.select(F.col("team").alias("away_team"), F.col("attack").alias("a_att"),
+                        F.col("defence").alias("a_def"))
+    joined = fixtures.join(home, "home_team", "left").join(away, "away_team", "left")
+    means = joined.withColumns({
+        "home_mean": F.exp(F.col("intercept") + F.col("home_adv") + F.col("h_att") - F.col("a_def")),
+        "away_mean": F.exp(F.col("intercept") + F.col("a_att") - F.col("h_def")),
+    })
+    return with_markets(means, F.col("home_mean"), F.col("away_mean")).select(
+        *KEY, "home_mean", "away_mean", *MARKETS)
+
+
+# ---------------------------------------------------------------- feeds
+
+def decode_feed_files(spark, data_dir):
+    """Every feed line decoded with its file's encoding."""
+    return feeds.decode_lines(read_feed_lines(spark, data_dir)).select(
+        "feed_name", "line_no", "encoding", "text")
+
+
+def map_feed_names(spark, data_dir):
+    """Feeds listed in the name map, with their canonical file and line count."""
+    return cleaning.map_feed_names(read_feed_lines(spark, data_dir),
+                                   read_feed_names(spark, data_dir))
+
+
+def select_feed_columns(spark, data_dir):
+    """Wanted columns present, missing and extra in each feed's header."""
+    return cleaning.feed_columns(read_feed_lines(spark, data_dir))
+
+
+def normalize_matchday(spark, data_dir):
+    """Feed matchdays as whole numbers, with fractional values flagged."""
+    return cleaning.matchday_rows(cleaning.feed_rows(read_feed_lines(spark, data_dir)))
+
+
+def normalize_dates(spark, data_dir):
+    """Feed dates rewritten as dd/mm/yyyy."""
+    return cleaning.date_rows(cleaning.feed_rows(read_feed_lines(spark, data_dir)))
+
+
+def clean_results(spark, data_dir):
+    """Feed results without parenthesised extras or null words."""
+    return cleaning.result_rows(cleaning.feed_rows(read_feed_lines(spark, data_dir)))
+
+
+def normalize_status(spark, data_dir):
+    """Feed statuses mapped to canonical ones."""
+    return cleaning.status_rows(cleaning.feed_rows(read_feed_lines(spark, data_dir)))
+
+
+def feed_ingest_report(spark, data_dir):
+    """One status row per feed file: processed, skipped or failed."""
+    return cleaning.feed_outcomes(read_feed_lines(spark, data_dir),
+                                  read_feed_names(spark, data_dir))
+
+
+def clean_feeds(spark, data_dir, out_dir=None):
+    """Canonical league rows from the raw feeds; optionally written as league files."""
+    rows = cleaning.clean_feeds(read_feed_lines(spark, data_dir),
+                                read_feed_names(spark, data_dir))
+    if out_dir is not None:
+        league_files.write_league_files(cleaning.as_league_rows(rows), out_dir)
+    return rows
+
+
+def union_leagues(spark, data_dir):
+    """League-file rows and freshly cleaned feed rows in one table, nothing dropped."""
+    stored = read_fixtures(spark, data_dir).withColumn("origin", F.lit("fixtures"))
+    fresh = cleaning.as_league_rows(cleaning.clean_feeds(
+        read_feed_lines(spark, data_dir), read_feed_names(spark, data_dir))
+    ).withColumn("origin", F.lit("feeds"))
+    cols = ["origin", "source_file", "row_no", *TEXT_COLUMNS]
+    return stored.select(*cols).unionByName(fresh.select(*cols))
+
+
+def feeds_to_predictions(spark, data_dir, out_dir=None):
+    """Clean feeds, lay them over the stored league files and predict.
+
+    A cleaned feed replaces every stored row of its league file. With out_dir
+    the feed report, the cleaned league files and the predictions table are
+    written below it.
+    """
+    lines, names = read_feed_lines(spark, data_dir), read_feed_names(spark, data_dir)
+    fresh = cleaning.as_league_rows(cleaning.clean_feeds(lines, names))
+    stored = read_fixtures(spark, data_dir)
+    merged = stored.join(fresh.select("source_file").distinct(), "source_file",
+                         "left_anti").unionByName(fresh)
+    pred = P.predict_fixtures(M.load_fixtures(merged))
+    if out_dir is not None:
+        cleaning.feed_outcomes(lines, names).write.mode("overwrite").parquet(
+            f"{out_dir}/feed_report")
+        league_files.write_league_files(fresh, f"{out_dir}/league_files")
+        pred.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+        pred = spark.read.parquet(f"{out_dir}/predictions")
+    return pred.select(*KEY, "league", "match", "pick", "p_1x", "p_x2", "p_over15", "p_over25",
+                       "p_btts", "grid_mass")
+
+
+def write_league_files(spark, data_dir, out_dir=None):
+    """Write every league as one CSV folder and read the files back in order.
+
+    Without out_dir the files go to a fresh folder below the shared checkpoint
+    folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "league-files")
+    league_files.write_league_files(read_fixtures(spark, data_dir), out_dir)
+    return league_files.read_league_files(spark, out_dir)
+
+
+# ---------------------------------------------------------------- snapshots
+
+def latest_league_snapshots(spark, data_dir):
+    """Rows of each league file's newest delivered snapshot."""
+    return snapshots.latest_league_snapshots(read_drops(spark, data_dir),
+                                             read_drop_rows(spark, data_dir))
+
+
+def merge_league_snapshots(spark, data_dir, out_dir=None):
+    """League rows with delivered files replaced whole by their newest snapshot."""
+    merged = snapshots.merge_league_snapshots(read_fixtures(spark, data_dir),
+                                              read_drops(spark, data_dir),
+                                              read_drop_rows(spark, data_dir))
+    if out_dir is not None:
+        merged.write.mode("overwrite").parquet(out_dir)
+        merged = spark.read.parquet(out_dir)
+    return merged
+
+
+def changed_leagues(spark, data_dir):
+    """Per delivered league file: rows its newest snapshot adds and removes."""
+    return snapshots.changed_leagues(read_fixtures(spark, data_dir),
+                                     read_drops(spark, data_dir),
+                                     read_drop_rows(spark, data_dir))
+
+
+def drop_audit(spark, data_dir):
+    """One row per delivered snapshot: log entries, rows, late and superseded."""
+    return snapshots.drop_audit(read_drops(spark, data_dir), read_drop_rows(spark, data_dir))
