@@ -47,22 +47,44 @@ def _sum(cols: list[Column]) -> Column:
 def grid_markets(home_terms: list[Column], away_terms: list[Column]) -> dict[str, Column]:
     """The six market sums and the grid mass from per-side Poisson terms.
 
-    Cells are visited home goals first, then away goals, and each market adds
-    its cells in that order.
+    Each market is a sum of grid cells h[i] * a[j]; grouping the cells by one
+    side factors the sums into running totals of the other side, e.g. the
+    home win cells (i > j) add up to sum_i h[i] * (a[0] + ... + a[i-1]).
+    Every market is built by adding cells, never by subtracting from another.
     """
     n = len(home_terms)
-    cells = [(i, j, home_terms[i] * away_terms[j]) for i in range(n) for j in range(n)]
-    def pick(cond):
-        return _sum([c for i, j, c in cells if cond(i, j)])
+    h, a = home_terms, away_terms
+
+    def prefix(terms):
+        out, acc = [], None
+        for t in terms:
+            acc = t if acc is None else acc + t
+            out.append(acc)
+        return out
+
+    def suffix(terms):
+        return list(reversed(prefix(list(reversed(terms)))))
+
+    hp, ap = prefix(h), prefix(a)
+    hs, as_ = suffix(h), suffix(a)
+
+    def over(goals: int) -> Column:
+        # Home i goals need at least goals - i away goals.
+        parts = []
+        for i in range(n):
+            k = max(goals - i, 0)
+            if k < n:
+                parts.append(h[i] * as_[k])
+        return _sum(parts)
 
     return {
-        "p_home": pick(lambda i, j: i > j),
-        "p_draw": pick(lambda i, j: i == j),
-        "p_away": pick(lambda i, j: i < j),
-        "p_over15": pick(lambda i, j: i + j >= 2),
-        "p_over25": pick(lambda i, j: i + j >= 3),
-        "p_btts": pick(lambda i, j: i >= 1 and j >= 1),
-        "grid_mass": pick(lambda i, j: True),
+        "p_home": _sum([h[i] * ap[i - 1] for i in range(1, n)]),
+        "p_draw": _sum([h[i] * a[i] for i in range(n)]),
+        "p_away": _sum([a[j] * hp[j - 1] for j in range(1, n)]),
+        "p_over15": over(2),
+        "p_over25": over(3),
+        "p_btts": hs[1] * as_[1] if n > 1 else F.lit(0.0),
+        "grid_mass": hp[-1] * ap[-1],
     }
 
 
