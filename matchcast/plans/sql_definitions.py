@@ -437,3 +437,153 @@ MAP_FEED_NAMES_SQL = r"""
 SELECT l.feed_name, n.canonical_name, count(*) AS lines
 FROM feed_lines l JOIN feed_names n ON n.feed_name = l.feed_name
 GROUP BY l.feed_name, n.canonical_name"""
+
+# Ratings over all files (global) and within each league (league scope).
+GLOBAL_RATED_CTE = r"""
+glob_units AS (
+  SELECT team, 120 + 20 * count(*) FILTER (WHERE won) + 5 * count(*) FILTER (WHERE NOT won)
+           AS units
+  FROM app GROUP BY team
+), rated AS (
+  SELECT m.*, CAST(coalesce(h.units, 120) AS BIGINT) AS home_units,
+         CAST(coalesce(a.units, 120) AS BIGINT) AS away_units
+  FROM m LEFT JOIN glob_units h ON h.team = m.home_team
+  LEFT JOIN glob_units a ON a.team = m.away_team
+)"""
+
+LEAGUE_RATED_CTE = r"""
+lg AS (
+  SELECT league, team,
+         120 + 20 * count(*) FILTER (WHERE won) + 5 * count(*) FILTER (WHERE NOT won) AS units
+  FROM app GROUP BY league, team
+), rated AS (
+  SELECT m.*, CAST(coalesce(h.units, 120) AS BIGINT) AS home_units,
+         CAST(coalesce(a.units, 120) AS BIGINT) AS away_units
+  FROM m LEFT JOIN lg h ON h.league = m.league AND h.team = m.home_team
+  LEFT JOIN lg a ON a.league = m.league AND a.team = m.away_team
+)"""
+
+_SCOPED_SELECT = """
+SELECT source_file, row_no, league, match, pick, p_1x, p_x2, p_over15, p_over25, p_btts,
+       grid_mass FROM pred"""
+
+PREDICT_FIXTURES_GLOBAL_SCOPE_SQL = f"{_BASE},{GLOBAL_RATED_CTE},{SCORED_CTE}{_SCOPED_SELECT}"
+
+PREDICT_FIXTURES_LEAGUE_SCOPE_SQL = f"{_BASE},{LEAGUE_RATED_CTE},{SCORED_CTE}{_SCOPED_SELECT}"
+
+LOAD_MATCH_TABLES_SQL = f"""{_SCORED}
+SELECT s.source_file, s.row_no, s.league,
+       CASE WHEN s.played THEN 'history' ELSE 'pending' END AS route,
+       s.home_units, s.away_units, s.p_1x, s.p_x2, s.p_over15, s.p_over25, s.p_btts, s.pick,
+       s.p_pick, h.hit_pick, h.hit_over15, h.hit_over25, h.hit_btts
+FROM scored s LEFT JOIN hist h USING (source_file, row_no)"""
+
+SCORE_GRID_SQL = f"""{_SCORED}
+SELECT source_file, row_no, CAST(i AS INTEGER) AS home_goals, CAST(j AS INTEGER) AS away_goals,
+       p FROM cells"""
+
+MOST_LIKELY_SCORE_SQL = f"""{_SCORED}
+SELECT source_file, row_no, CAST(i AS INTEGER) AS home_goals, CAST(j AS INTEGER) AS away_goals, p
+FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY c.source_file, c.row_no
+                                 ORDER BY round(c.p, 12) DESC, c.i, c.j) AS rk
+  FROM cells c JOIN pred USING (source_file, row_no)
+) WHERE rk = 1"""
+
+GOAL_DISTRIBUTION_SQL = f"""{_BASE}, s AS (
+  SELECT team, (120 + 20 * count(*) FILTER (WHERE won) + 5 * count(*) FILTER (WHERE NOT won))
+               / 100.0 AS strength
+  FROM app GROUP BY team
+)
+SELECT team, CAST(k AS INTEGER) AS goals,
+       CASE WHEN strength <= 0 THEN 0.001
+            ELSE exp(-strength) * pow(strength, k) / CAST(factorial(CAST(k AS INTEGER)) AS DOUBLE)
+       END AS p
+FROM s, range(0, 7) g(k)"""
+
+POINT_IN_TIME_GRADES_SQL = f"""{_BASE}, dated AS (
+  SELECT * FROM m WHERE played AND match_date IS NOT NULL
+), dapp AS (
+  SELECT match_date, home_team AS team, home_goals > away_goals AS won FROM dated
+  UNION ALL SELECT match_date, away_team, away_goals > home_goals FROM dated
+), daily AS (
+  SELECT team, match_date, count(*) FILTER (WHERE won) AS w, count(*) FILTER (WHERE NOT won) AS nw
+  FROM dapp GROUP BY team, match_date
+), before AS (
+  SELECT team, match_date,
+         120 + 20 * coalesce(sum(w) OVER (PARTITION BY team ORDER BY match_date
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+             + 5 * coalesce(sum(nw) OVER (PARTITION BY team ORDER BY match_date
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS units
+  FROM daily
+), rated AS (
+  SELECT d.*, CAST(h.units AS BIGINT) AS home_units, CAST(a.units AS BIGINT) AS away_units
+  FROM dated d
+  JOIN before h ON h.team = d.home_team AND h.match_date = d.match_date
+  JOIN before a ON a.team = d.away_team AND a.match_date = d.match_date
+),{SCORED_CTE}
+SELECT source_file, row_no, match_date, home_units, away_units, pick, p_pick, p_over15, p_over25,
+       p_btts, hit_pick, hit_over15, hit_over25, hit_btts FROM hist"""
+
+BEST_FIXTURE_REPORT_SQL = f"""{_SCORED}, {_SPLITS}, best AS (
+  SELECT * FROM pred
+  ORDER BY round(greatest(p_over15, p_over25, p_btts), 9) DESC, source_file, row_no LIMIT 1
+)
+SELECT b.source_file, b.row_no, b.league, b.match, b.pick,
+       CASE WHEN b.pick = '1X' THEN b.p_1x ELSE b.p_x2 END AS p_pick,
+       b.p_over15, b.p_over25, b.p_btts,
+       h.matches AS home_matches, h.scored_1 AS home_scored_1, h.scored_2 AS home_scored_2,
+       h.conceded_1 AS home_conceded_1, h.unbeaten AS home_unbeaten,
+       a.matches AS away_matches, a.scored_1 AS away_scored_1, a.scored_2 AS away_scored_2,
+       a.conceded_1 AS away_conceded_1, a.unbeaten AS away_unbeaten
+FROM best b
+JOIN splits h ON h.league = b.league AND h.team = b.home_team AND h.venue = 'home'
+JOIN splits a ON a.league = b.league AND a.team = b.away_team AND a.venue = 'away'"""
+
+FIXTURE_FORM_ROWS_SQL = f"""{_SCORED}, {_FORM}
+SELECT p.source_file, p.row_no, f.venue AS side, CAST(f.rank AS INTEGER) AS rank,
+       f.source_file AS hist_source_file, f.row_no AS hist_row_no, f.goals_for, f.goals_against
+FROM pred p JOIN form f
+  ON (f.venue = 'home' AND f.team = p.home_team) OR (f.venue = 'away' AND f.team = p.away_team)"""
+
+TEAM_FORM_REPORT_SQL = f"""{_SLATE}, {_FORM}, rates AS (
+  SELECT team, venue, CAST(count(*) AS INTEGER) AS n,
+         avg(CASE WHEN goals_for >= goals_against THEN 1.0 ELSE 0.0 END) AS unbeaten_rate,
+         avg(CASE WHEN hit_over15 THEN 1.0 ELSE 0.0 END) AS over15_rate,
+         avg(CASE WHEN hit_btts THEN 1.0 ELSE 0.0 END) AS btts_rate
+  FROM form GROUP BY team, venue
+)
+SELECT r.market, CAST(r.rank AS INTEGER) AS rank, r.match,
+       h.n AS home_n, h.unbeaten_rate AS home_unbeaten_rate, h.over15_rate AS home_over15_rate,
+       h.btts_rate AS home_btts_rate, a.n AS away_n, a.unbeaten_rate AS away_unbeaten_rate,
+       a.over15_rate AS away_over15_rate, a.btts_rate AS away_btts_rate
+FROM ranked r
+LEFT JOIN rates h ON h.team = r.home_team AND h.venue = 'home'
+LEFT JOIN rates a ON a.team = r.away_team AND a.venue = 'away'
+WHERE r.rank <= 4"""
+
+PICK_CARDS_SQL = f"""{_SLATE}
+SELECT market, CAST(rank AS INTEGER) AS rank,
+       date || ' ' || coalesce(time, '-') || chr(10) || league || chr(10) || match || chr(10)
+         || '⭐ ' || CASE WHEN market = '1X' THEN pick ELSE 'Prob' END || ': '
+         || CAST(CAST(round_even(p * 100, 0) AS INTEGER) AS VARCHAR) || '%' AS card
+FROM ranked WHERE rank <= 4"""
+
+BROWSE_PREDICTIONS_SQL = f"""{_SCORED}
+SELECT source_file, row_no, date, time, matchday, league, match, p_1x, p_x2, p_over15, p_over25,
+       p_btts FROM pred"""
+
+BROWSE_HISTORY_SQL = f"""{_SCORED}
+SELECT source_file, row_no, date, matchday, league, home_team, away_team, result_text AS result,
+       pick || ' ' || CASE WHEN hit_pick THEN '✅' ELSE '❌' END || ' ('
+         || CAST(CAST(round_even(p_pick * 100, 0) AS INTEGER) AS VARCHAR) || '%)' AS dc_label,
+       CASE WHEN hit_over15 THEN '✅' ELSE '❌' END || ' ('
+         || CAST(CAST(round_even(p_over15 * 100, 0) AS INTEGER) AS VARCHAR) || '%)'
+         AS over15_label,
+       CASE WHEN hit_over25 THEN '✅' ELSE '❌' END || ' ('
+         || CAST(CAST(round_even(p_over25 * 100, 0) AS INTEGER) AS VARCHAR) || '%)'
+         AS over25_label,
+       CASE WHEN hit_btts THEN '✅' ELSE '❌' END || ' ('
+         || CAST(CAST(round_even(p_btts * 100, 0) AS INTEGER) AS VARCHAR) || '%)' AS btts_label
+FROM hist"""

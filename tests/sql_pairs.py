@@ -63,4 +63,30 @@ PAIRS = {
     "changed_leagues": (jobs.changed_leagues, S.CHANGED_LEAGUES_SQL, ["source_file"]),
     "drop_audit": (jobs.drop_audit, S.DROP_AUDIT_SQL, ["drop_id"]),
     "map_feed_names": (jobs.map_feed_names, S.MAP_FEED_NAMES_SQL, ["feed_name"]),
+    "predict_fixtures_global_scope": (jobs.predict_fixtures_global_scope,
+                                      S.PREDICT_FIXTURES_GLOBAL_SCOPE_SQL,
+                                      ["source_file", "row_no"]),
+    "predict_fixtures_league_scope": (jobs.predict_fixtures_league_scope,
+                                      S.PREDICT_FIXTURES_LEAGUE_SCOPE_SQL,
+                                      ["source_file", "row_no"]),
+    "load_match_tables": (jobs.load_match_tables, S.LOAD_MATCH_TABLES_SQL,
+                          ["source_file", "row_no"]),
+    "score_grid": (jobs.score_grid, S.SCORE_GRID_SQL,
+                   ["source_file", "row_no", "home_goals", "away_goals"]),
+    "most_likely_score": (jobs.most_likely_score, S.MOST_LIKELY_SCORE_SQL,
+                          ["source_file", "row_no"]),
+    "goal_distribution": (jobs.goal_distribution, S.GOAL_DISTRIBUTION_SQL, ["team", "goals"]),
+    "point_in_time_grades": (jobs.point_in_time_grades, S.POINT_IN_TIME_GRADES_SQL,
+                             ["source_file", "row_no"]),
+    "best_fixture_report": (jobs.best_fixture_report, S.BEST_FIXTURE_REPORT_SQL,
+                            ["source_file", "row_no"]),
+    "fixture_form_rows": (jobs.fixture_form_rows, S.FIXTURE_FORM_ROWS_SQL,
+                          ["source_file", "row_no", "side", "rank"]),
+    "team_form_report": (lambda s, d: jobs.team_form_report(s, d, as_of=AS_OF),
+                         S.TEAM_FORM_REPORT_SQL, ["market", "rank"]),
+    "pick_cards": (lambda s, d: jobs.pick_cards(s, d, as_of=AS_OF), S.PICK_CARDS_SQL,
+                   ["market", "rank"]),
+    "browse_predictions": (jobs.browse_predictions, S.BROWSE_PREDICTIONS_SQL,
+                           ["source_file", "row_no"]),
+    "browse_history": (jobs.browse_history, S.BROWSE_HISTORY_SQL, ["source_file", "row_no"]),
 }
