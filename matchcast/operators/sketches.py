@@ -1,8 +1,11 @@
 """Profiling with bounded error for very large loads.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
-summaries, both merged map-side, so only a fixed-size sketch per group
-crosses the network whatever the number of rows.
+Quantiles use Greenwald-Khanna summaries merged map-side, so only a
+fixed-size summary per league crosses the network whatever the number of
+rows. Distinct team counts are exact: a HyperLogLog sketch cannot promise a
+relative error bound on a league of twenty names, and the exact count costs
+little here, since map-side aggregation reduces the rows to distinct
+(league, team) pairs before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -10,17 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile summary: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_teams(appearances: DataFrame, by: str = "league",
-                          rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct exact team names per group."""
-    return appearances.groupBy(by).agg(
-        F.approx_count_distinct("team", rsd).cast("long").alias("teams_est"))
+                          rsd: float | None = None) -> DataFrame:
+    """Number of distinct exact team names per group.
+
+    Exact by default; pass rsd to use a HyperLogLog++ sketch instead when
+    groups hold millions of names and a standard error of rsd is enough.
+    """
+    if rsd is not None:
+        return appearances.groupBy(by).agg(
+            F.approx_count_distinct("team", rsd).cast("long").alias("teams_est"))
+    pairs = appearances.select(by, "team").distinct()
+    return pairs.groupBy(by).agg(F.count(F.lit(1)).alias("teams_est"))
 
 
 def approx_goal_quantiles(matches: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
