@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Runs of ASCII digits in free score text.
 DIGIT_RUN = r"[0-9]+"
+# The first two maximal digit runs of a score text, whatever separates them.
+FIRST_TWO_RUNS = r"^[^0-9]*([0-9]+)[^0-9]+([0-9]+)"
 # League files store dates day first, with one- or two-digit day and month.
 LEAGUE_DATE_FORMAT = "d/M/yyyy"
 
@@ -37,9 +39,12 @@ def score_runs(result: Column) -> Column:
 
 
 def goals_pair(result: Column) -> tuple[Column, Column]:
-    """Home and away goals: the first two digit runs, or both null."""
-    runs = score_runs(result)
-    home = F.get(runs, 0).try_cast("int")
-    away = F.get(runs, 1).try_cast("int")
+    """Home and away goals: the first two digit runs, or both null.
+
+    One anchored pattern with two groups finds both runs in a single pass; a
+    text with fewer than two runs does not match and both goals are null.
+    """
+    home = F.regexp_extract(result, FIRST_TWO_RUNS, 1).try_cast("int")
+    away = F.regexp_extract(result, FIRST_TWO_RUNS, 2).try_cast("int")
     both = home.isNotNull() & away.isNotNull()
     return F.when(both, home), F.when(both, away)

@@ -22,14 +22,31 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Give a scan at least as many partitions as the session has task slots.
+
+    A large table already splits into many scan tasks and is returned as it
+    is. A table stored as a few large row groups would otherwise run all of
+    its row-level work (parsing, lookups, scoring) in one task; it is hashed
+    on its unique row key instead, which is skew-free and gives the same
+    partitions when a lost task is recomputed.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
 def read_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical league rows: one row per data line of each league file."""
-    return spark.read.parquet(_path(data_dir, "fixtures")).select(*FIXTURE_COLUMNS)
+    rows = spark.read.parquet(_path(data_dir, "fixtures")).select(*FIXTURE_COLUMNS)
+    return spread(rows, ["source_file", "row_no"])
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw provider feed files, one row per text line with its bytes."""
-    return spark.read.parquet(_path(data_dir, "feed_lines")).select(*FEED_LINE_COLUMNS)
+    rows = spark.read.parquet(_path(data_dir, "feed_lines")).select(*FEED_LINE_COLUMNS)
+    return spread(rows, ["feed_name", "line_no"])
 
 
 def read_feed_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +61,5 @@ def read_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content of each delivered snapshot."""
-    return spark.read.parquet(_path(data_dir, "drop_rows")).select(*DROP_ROW_COLUMNS)
+    rows = spark.read.parquet(_path(data_dir, "drop_rows")).select(*DROP_ROW_COLUMNS)
+    return spread(rows, ["drop_id", "row_no"])

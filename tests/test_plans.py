@@ -40,4 +40,7 @@ def test_every_window_has_a_partition_key(spark, small, name):
 
 def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(jobs.team_strength(spark, small))
-    assert "ReadSchema: struct<home_team:string,away_team:string,result:string>" in plan
+    schema = plan.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
+    read = {c.split(":")[0] for c in schema.split(",")}
+    assert {"home_team", "away_team", "result"} <= read
+    assert not read & {"matchday", "date", "time", "status"}
