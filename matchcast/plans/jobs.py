@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.functions.labels import score_text, tier, verdict_label
+from matchcast.functions.labels import (score_text, tier, verdict_hit, verdict_label,
+                                       verdict_percent)
 from matchcast.functions.poisson import MARKETS, with_markets
 from matchcast.operators import matches as M
 from matchcast.operators import (backtest, cleaning, fitting, graph, model, profiling, ratings,
@@ -216,6 +217,17 @@ def history_labels(spark, data_dir):
         *KEY, "result_text", "dc_label", "over15_label", "over25_label", "btts_label")
 
 
+def parse_verdicts(spark, data_dir):
+    """Verdict labels read back into hit, miss or unknown and a whole percent."""
+    labels = _history_labels(P.grade_history(_matches(spark, data_dir)))
+    markets = F.array(*[F.struct(F.lit(m).alias("market"), F.col(c).alias("label"))
+                        for m, c in (("double_chance", "dc_label"), ("over15", "over15_label"),
+                                     ("over25", "over25_label"), ("btts", "btts_label"))])
+    long = labels.select(*KEY, F.inline(markets))
+    return long.select(*KEY, "market", verdict_hit(F.col("label")).alias("hit"),
+                       verdict_percent(F.col("label")).alias("pct"))
+
+
 def browse_history(spark, data_dir, league=None, matchday=None):
     """Graded history filtered by optional league and matchday, with labels."""
     hist = reports.filter_view(P.grade_history(_matches(spark, data_dir)), league, matchday)

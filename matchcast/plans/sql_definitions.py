@@ -587,3 +587,12 @@ SELECT source_file, row_no, date, matchday, league, home_team, away_team, result
        CASE WHEN hit_btts THEN '✅' ELSE '❌' END || ' ('
          || CAST(CAST(round_even(p_btts * 100, 0) AS INTEGER) AS VARCHAR) || '%)' AS btts_label
 FROM hist"""
+
+PARSE_VERDICTS_SQL = f"""{_SCORED}, labels AS (
+  SELECT source_file, row_no, 'double_chance' AS market, hit_pick AS hit, p_pick AS p FROM hist
+  UNION ALL SELECT source_file, row_no, 'over15', hit_over15, p_over15 FROM hist
+  UNION ALL SELECT source_file, row_no, 'over25', hit_over25, p_over25 FROM hist
+  UNION ALL SELECT source_file, row_no, 'btts', hit_btts, p_btts FROM hist
+)
+SELECT source_file, row_no, market, hit, CAST(round_even(p * 100, 0) AS INTEGER) AS pct
+FROM labels"""

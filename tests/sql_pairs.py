@@ -89,4 +89,6 @@ PAIRS = {
     "browse_predictions": (jobs.browse_predictions, S.BROWSE_PREDICTIONS_SQL,
                            ["source_file", "row_no"]),
     "browse_history": (jobs.browse_history, S.BROWSE_HISTORY_SQL, ["source_file", "row_no"]),
+    "parse_verdicts": (jobs.parse_verdicts, S.PARSE_VERDICTS_SQL,
+                       ["source_file", "row_no", "market"]),
 }

@@ -72,3 +72,18 @@ def test_tiers_at_the_thresholds(spark):
     df = spark.createDataFrame([(0.75,), (0.7499,), (0.55,), (0.5499,), (None,)], "p double")
     got = [r[0] for r in df.select(tier(F.col("p"))).collect()]
     assert got == ["high", "medium", "medium", "low", "low"]
+
+
+def test_verdict_labels_parse_back(spark):
+    from matchcast.functions.labels import verdict_hit, verdict_label, verdict_percent
+    df = spark.createDataFrame([(True, 0.665, "1X"), (False, 0.125, "X2"), (None, 0.5, "1X")],
+                               "hit boolean, p double, pick string")
+    labels = df.select(verdict_label(F.col("hit"), F.col("p"), F.col("pick")).alias("l"),
+                       verdict_label(F.col("hit"), F.col("p")).alias("m"))
+    back = labels.select(verdict_hit(F.col("l")).alias("h"), verdict_percent(F.col("l")).alias("p"),
+                         verdict_hit(F.col("m")).alias("hm")).collect()
+    assert [(r["h"], r["p"], r["hm"]) for r in back] == [(True, 66, True), (False, 12, False),
+                                                         (False, 50, False)]
+    odd = spark.createDataFrame([("plain text",), ("(7%)",)], "l string")
+    got = odd.select(verdict_hit(F.col("l")), verdict_percent(F.col("l"))).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, 7)]
