@@ -135,9 +135,13 @@ def most_likely_score(spark, data_dir):
 
 # ---------------------------------------------------------------- tables
 
-def predict_fixtures(spark, data_dir):
-    """The predictions table (cumulative ratings)."""
-    return P.predict_fixtures(_matches(spark, data_dir))
+def predict_fixtures(spark, data_dir, out_dir=None):
+    """The predictions table (cumulative ratings); with out_dir also stored there."""
+    pred = P.predict_fixtures(_matches(spark, data_dir))
+    if out_dir is not None:
+        pred.write.mode("overwrite").parquet(out_dir)
+        pred = spark.read.parquet(out_dir)
+    return pred
 
 
 def _scoped(spark, data_dir, scope):
@@ -156,14 +160,41 @@ def predict_fixtures_global_scope(spark, data_dir):
     return _scoped(spark, data_dir, "global")
 
 
-def grade_history(spark, data_dir):
-    """The graded history table."""
-    return P.grade_history(_matches(spark, data_dir))
+def grade_history(spark, data_dir, out_dir=None):
+    """The graded history table; with out_dir also stored there."""
+    hist = P.grade_history(_matches(spark, data_dir))
+    if out_dir is not None:
+        hist.write.mode("overwrite").parquet(out_dir)
+        hist = spark.read.parquet(out_dir)
+    return hist
 
 
-def load_match_tables(spark, data_dir):
-    """Every row scored once: predictions and history side by side."""
-    return P.match_tables(_matches(spark, data_dir)).select(*P.LOAD_COLUMNS)
+def load_match_tables(spark, data_dir, out_dir=None):
+    """Every row scored once: predictions and history side by side.
+
+    With out_dir the predictions, history and league list are stored below it.
+    """
+    m = _matches(spark, data_dir)
+    if out_dir is not None:
+        P.write_match_tables(m, out_dir)
+    return P.match_tables(m).select(*P.LOAD_COLUMNS)
+
+
+def load_league_folder(spark, root, out_dir=None):
+    """The dashboard load from a folder of canonical league CSV files.
+
+    Reads every *.csv below root (columns bound by header name), skips and
+    reports files that lack a required column, and returns the combined rows
+    as load_match_tables does. With out_dir the predictions, history, league
+    list and the load report are stored below it.
+    """
+    rows, report = league_files.read_league_csvs(spark, root)
+    m = M.load_fixtures(rows)
+    if out_dir is not None:
+        loaded = report.where(F.col("outcome") == "loaded")
+        P.write_match_tables(m, out_dir, files=loaded)
+        report.write.mode("overwrite").parquet(f"{out_dir}/load_report")
+    return P.match_tables(m).select(*P.LOAD_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports

@@ -117,3 +117,22 @@ def match_tables(matches: DataFrame, scope: str = "cumulative",
         scored = scored.withColumn(c, F.when(pending, F.lit(None)).otherwise(F.col(c)))
     return scored.withColumn(
         "route", F.when(F.col("played"), F.lit("history")).otherwise(F.lit("pending")))
+
+
+def write_match_tables(matches: DataFrame, out_dir: str, scope: str = "cumulative",
+                       files: DataFrame | None = None) -> None:
+    """Store the dashboard's tables: predictions, history and the league list.
+
+    files, when given, lists every league file that was read (source_file),
+    so a league whose file holds no rows is still offered. Each table is
+    written whole with overwrite, so rerunning the load replaces it.
+    """
+    from matchcast.operators.matches import tag_league
+    from matchcast.operators.profiling import list_leagues
+
+    predict_fixtures(matches, scope).write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    grade_history(matches, scope).write.mode("overwrite").parquet(f"{out_dir}/history")
+    names = matches.select("league")
+    if files is not None:
+        names = names.unionByName(tag_league(files.select("source_file")).select("league"))
+    list_leagues(names).write.mode("overwrite").parquet(f"{out_dir}/leagues")

@@ -34,3 +34,50 @@ def test_rewrites_only_the_leagues_written(spark, scratch):
     write_league_files(fixtures(spark, [("A.csv", 1, "2", "d", "t", "X", "Y", None, None)]), out)
     back = {r["league"]: r for r in read_league_files(spark, out).collect()}
     assert back["A"]["home_team"] == "X" and back["B"]["home_team"] == "H"
+
+
+def test_reading_canonical_csvs_binds_by_name_and_reports(spark, scratch):
+    from matchcast.sources.league_files import read_league_csvs
+    root = os.path.join(scratch, "root")
+    os.makedirs(os.path.join(root, "Procesados Actualizados"))
+    with open(os.path.join(root, "Liga-A.csv"), "w") as fh:
+        fh.write("matchday,date,time,home_team,away_team,result,status\n"
+                 "1,01/01/2026,12:00,A,B,1-0,Final\n2,08/01/2026,,B,A,,\n")
+    with open(os.path.join(root, "Procesados Actualizados", "2.Copa+X.csv"), "w") as fh:
+        fh.write("home_team,away_team,date,matchday\r\nC,D,03/01/2026,\r\n")
+    with open(os.path.join(root, "Broken.csv"), "w") as fh:
+        fh.write("home_team,result\nA,1-0\n")
+    rows, report = read_league_csvs(spark, root)
+    got = {(r["source_file"], r["row_no"]): r for r in rows.collect()}
+    assert set(got) == {("Liga-A.csv", 1), ("Liga-A.csv", 2),
+                        ("Procesados Actualizados/2.Copa+X.csv", 1)}
+    copa = got[("Procesados Actualizados/2.Copa+X.csv", 1)]
+    assert (copa["home_team"], copa["date"], copa["matchday"], copa["result"]) == (
+        "C", "03/01/2026", None, None)
+    assert got[("Liga-A.csv", 2)]["time"] is None
+    outcomes = {r["source_file"]: (r["outcome"], r["rows"]) for r in report.collect()}
+    assert outcomes["Broken.csv"] == ("dropped", 1)
+    assert outcomes["Liga-A.csv"] == ("loaded", 2)
+
+
+def test_dashboard_load_from_a_folder(spark, scratch):
+    from matchcast.plans import jobs
+    root = os.path.join(scratch, "root")
+    os.makedirs(root)
+    with open(os.path.join(root, "Liga-A.csv"), "w") as fh:
+        fh.write("matchday,date,time,home_team,away_team,result,status\n"
+                 "1,01/01/2026,12:00,A,B,1-0,Final\n2,08/01/2026,,B,A,,\n")
+    with open(os.path.join(root, "Broken.csv"), "w") as fh:
+        fh.write("home_team\nA\n")
+    with open(os.path.join(root, "Liga-B.csv"), "w") as fh:
+        fh.write("matchday,date,time,home_team,away_team,result,status\n")
+    out = os.path.join(scratch, "out")
+    rows = jobs.load_league_folder(spark, root, out).collect()
+    assert sorted(r["route"] for r in rows) == ["history", "pending"]
+    assert spark.read.parquet(os.path.join(out, "predictions")).count() == 1
+    assert spark.read.parquet(os.path.join(out, "history")).count() == 1
+    leagues = spark.read.parquet(os.path.join(out, "leagues")).orderBy("position").collect()
+    assert [(r["league"], r["position"]) for r in leagues] == [("Liga-A", 1), ("Liga-B", 2)]
+    report = {r["source_file"]: r["outcome"] for r in
+              spark.read.parquet(os.path.join(out, "load_report")).collect()}
+    assert report == {"Liga-A.csv": "loaded", "Liga-B.csv": "loaded", "Broken.csv": "dropped"}
