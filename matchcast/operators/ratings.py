@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchcast.operators.skew import hot_keys, salted_lookup
+
 BASE_UNITS = 120
 WIN_UNITS = 20
 OTHER_UNITS = 5
@@ -27,7 +29,8 @@ def _units(wins, non_wins):
 def _counts(appearances: DataFrame, keys: list[str]) -> DataFrame:
     return appearances.groupBy(*keys).agg(
         F.count_if(F.col("won")).alias("wins"),
-        F.count_if(~F.col("won")).alias("non_wins"))
+        F.count_if(~F.col("won")).alias("non_wins"),
+        F.count(F.lit(1)).alias("appearances"))
 
 
 def _finish(df: DataFrame) -> DataFrame:
@@ -56,25 +59,37 @@ def cumulative_strength(appearances: DataFrame) -> DataFrame:
     upto = (Window.partitionBy("team").orderBy("source_file")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = per_file.select(
-        "source_file", "team",
+        "source_file", "team", "appearances",
         F.sum("wins").over(upto).alias("wins"),
         F.sum("non_wins").over(upto).alias("non_wins"))
     return _finish(running)
 
 
-def attach_units(matches: DataFrame, ratings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def attach_units(matches: DataFrame, ratings: DataFrame, by: tuple[str, ...] = (),
+                 row_key: tuple[str, ...] = ("source_file", "row_no"),
+                 salt_hot_keys: bool = False) -> DataFrame:
     """Add home_units and away_units looked up by (*by, team).
 
     A team without an entry gets the base rating. The rating table has one
-    row per key, so these are many-to-one lookups; adaptive execution
-    broadcasts the table when it is measured small and otherwise splits the
-    partitions of hot keys on the match side.
+    row per key, so these are many-to-one lookups. By default adaptive
+    execution picks the join from measured sizes: it broadcasts the table
+    when small (the rows are then never shuffled) and otherwise sort-merge
+    joins, splitting the partitions of hot keys such as a placeholder team.
+    salt_hot_keys=True salts the heaviest keys explicitly instead, for rating
+    tables known to be far too large to broadcast.
     """
-    table = ratings.select(*by, "team", "units")
+    table = ratings.select(*by, "team", "units", "appearances")
     home = table.withColumnsRenamed({"team": "home_team", "units": "home_units"})
     away = table.withColumnsRenamed({"team": "away_team", "units": "away_units"})
-    joined = (matches.join(home, [*by, "home_team"], "left")
-              .join(away, [*by, "away_team"], "left"))
+    if salt_hot_keys:
+        hot = hot_keys(table, [*by, "team"], "appearances")
+        joined = salted_lookup(matches, home, [*by, "home_team"], "appearances", list(row_key),
+                               hot=hot.withColumnRenamed("team", "home_team"))
+        joined = salted_lookup(joined, away, [*by, "away_team"], "appearances", list(row_key),
+                               hot=hot.withColumnRenamed("team", "away_team"))
+    else:
+        joined = (matches.join(home.drop("appearances"), [*by, "home_team"], "left")
+                  .join(away.drop("appearances"), [*by, "away_team"], "left"))
     return joined.withColumns({
         "home_units": F.coalesce(F.col("home_units"), F.lit(BASE_UNITS).cast("long")),
         "away_units": F.coalesce(F.col("away_units"), F.lit(BASE_UNITS).cast("long")),

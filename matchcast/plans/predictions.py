@@ -49,10 +49,17 @@ def ratings_for(matches: DataFrame, scope: str = "cumulative") -> tuple[DataFram
     return team_strength(appearances), ()
 
 
-def rate(matches: DataFrame, scope: str = "cumulative", rows: DataFrame | None = None) -> DataFrame:
-    """Attach home_units and away_units to `rows` (default: all matches)."""
+def rate(matches: DataFrame, scope: str = "cumulative", rows: DataFrame | None = None,
+         salt_hot_keys: bool = False) -> DataFrame:
+    """Attach home_units and away_units to `rows` (default: all matches).
+
+    salt_hot_keys spreads the rows of the heaviest teams over many tasks
+    explicitly (see attach_units); leave it off unless the rating table is
+    known to be far too large to broadcast.
+    """
     table, by = ratings_for(matches, scope)
-    return attach_units(matches if rows is None else rows, table, by)
+    return attach_units(matches if rows is None else rows, table, by,
+                        salt_hot_keys=salt_hot_keys)
 
 
 def score(rated: DataFrame, max_goals: int = MAX_GOALS) -> DataFrame:
