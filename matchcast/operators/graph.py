@@ -41,7 +41,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether two distinct edge lists are equal, in one pass over both."""
+    both = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)),
+                                                 ["src", "dst"], "full_outer")
+    return both.where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame,

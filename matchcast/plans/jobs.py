@@ -409,6 +409,11 @@ def team_records(spark, data_dir):
     return profiling.team_records(apps)
 
 
+def head_to_head(spark, data_dir):
+    """Record between every pair of clubs that has met, over all leagues."""
+    return profiling.head_to_head(_matches(spark, data_dir))
+
+
 # ---------------------------------------------------------------- backtests
 
 def pick_accuracy_by_league(spark, data_dir):

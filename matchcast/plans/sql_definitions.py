@@ -596,3 +596,16 @@ PARSE_VERDICTS_SQL = f"""{_SCORED}, labels AS (
 )
 SELECT source_file, row_no, market, hit, CAST(round_even(p * 100, 0) AS INTEGER) AS pct
 FROM labels"""
+
+HEAD_TO_HEAD_SQL = f"""{_BASE}, pairs AS (
+  SELECT least(home_team, away_team) AS team_a, greatest(home_team, away_team) AS team_b, league,
+         match_date,
+         CASE WHEN home_team < away_team THEN home_goals ELSE away_goals END AS ga,
+         CASE WHEN home_team < away_team THEN away_goals ELSE home_goals END AS gb
+  FROM m WHERE played AND home_team <> away_team
+)
+SELECT team_a, team_b, count(*) AS meetings, count(*) FILTER (WHERE ga > gb) AS a_wins,
+       count(*) FILTER (WHERE ga = gb) AS draws, count(*) FILTER (WHERE ga < gb) AS b_wins,
+       sum(ga) AS a_goals, sum(gb) AS b_goals, count(DISTINCT league) AS leagues,
+       max(match_date) AS last_met
+FROM pairs GROUP BY team_a, team_b"""

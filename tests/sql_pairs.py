@@ -89,6 +89,7 @@ PAIRS = {
     "browse_predictions": (jobs.browse_predictions, S.BROWSE_PREDICTIONS_SQL,
                            ["source_file", "row_no"]),
     "browse_history": (jobs.browse_history, S.BROWSE_HISTORY_SQL, ["source_file", "row_no"]),
+    "head_to_head": (jobs.head_to_head, S.HEAD_TO_HEAD_SQL, ["team_a", "team_b"]),
     "parse_verdicts": (jobs.parse_verdicts, S.PARSE_VERDICTS_SQL,
                        ["source_file", "row_no", "market"]),
 }

@@ -89,3 +89,14 @@ def test_form_window_and_rates(two):
         2, 1.0, 0.5, 0.5)
     regraded = reports.regrade_for_team(form).where("team = 'Alfa' AND venue = 'away'")
     assert {r["dc_label"][:4] for r in regraded.collect()} == {"X2 ✅"}
+
+
+def test_head_to_head(two):
+    from matchcast.operators.profiling import head_to_head
+    rows = {(r["team_a"], r["team_b"]): r for r in head_to_head(two).collect()}
+    alfa_beta = rows[("Alfa", "Beta")]
+    assert (alfa_beta["meetings"], alfa_beta["a_wins"], alfa_beta["draws"],
+            alfa_beta["b_wins"], alfa_beta["a_goals"], alfa_beta["b_goals"],
+            alfa_beta["leagues"]) == (2, 1, 1, 0, 2, 0, 2)
+    alfa_gama = rows[("Alfa", "Gama")]
+    assert (alfa_gama["a_wins"], alfa_gama["a_goals"], alfa_gama["b_goals"]) == (1, 3, 1)
