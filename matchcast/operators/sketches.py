@@ -47,10 +47,8 @@ def frequent_teams(appearances: DataFrame, share: float = 0.005) -> DataFrame:
     Counting is exact: partial aggregation reduces every input partition to
     one row per team before the shuffle, so the cost is bounded by the number
     of distinct names, and an exact count is within any error bound. The
-    total is a one-row aggregate joined by broadcast.
+    total is a scalar subquery, evaluated once, not a join.
     """
     counts = appearances.groupBy("team").agg(F.count(F.lit(1)).alias("count_est"))
-    total = appearances.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    return (counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-            .where(F.col("count_est") >= F.col("_n") * F.lit(share))
-            .select("team", "count_est"))
+    total = appearances.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("count_est") >= total * F.lit(share)).select("team", "count_est")

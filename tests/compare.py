@@ -55,7 +55,7 @@ def frames_differ(got: pd.DataFrame, want: pd.DataFrame, key: list[str],
     cols = list(got.columns)
     missing = [c for c in cols if c not in want.columns]
     if missing:
-        return f"columns missing from reference: {missing}"
+        return f"columns missing from the SQL result: {missing}"
     if len(got) != len(want):
         return f"row counts differ: {len(got)} vs {len(want)}"
     idx = [cols.index(k) for k in key]
