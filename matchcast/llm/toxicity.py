@@ -1,14 +1,15 @@
-"""Toxicity of texts by two Kneser-Ney language models.
+"""Toxicity of texts by two language models with Kneser-Ney smoothing.
 
-One model learns from labelled toxic documents, one from ordinary ones. Both
-predict a byte from the four before it. What a class has seen too rarely falls
-back on one shared table: in how many different contexts the last four bytes
-occur, counted over both classes, as a share of all contexts. So an expression
-that only one class uses weighs much, and one that neither owns hardly counts.
+One model learns from labelled toxic documents, one from ordinary ones. Their
+expressions are runs of five bytes, counted once per document and once per
+distinct text, so that copies don't lend weight. Each count is discounted, and
+what that frees is dealt out by a backoff distribution that both models share:
+it counts every expression once, however frequent it is. So an expression that
+is rare in both classes hardly tells them apart.
 
-A text's evidence is the difference of the two log-likelihoods per byte. A
-logistic curve, fitted on labelled documents that neither model has counted,
-turns it into a probability.
+A text's evidence is the difference of the two log-likelihoods per expression.
+The cut between toxic and ordinary is set on labelled documents that neither
+model has counted.
 
 All counts are made by Spark over all labelled rows and then folded into tables
 of TABLE_BITS bits, so the model that is sent to the executors has one size for
@@ -27,15 +28,13 @@ from pyspark.sql import functions as F
 from matchcast.llm.hashing import mix
 from matchcast.llm.streams import slices, text_buffers
 
-ORDER, DISCOUNT, TABLE_BITS = 5, 0.75, 20
+ORDER, DISCOUNT, TABLE_BITS = 5, 0.25, 22
 FOLDS, HELD_OUT_FOLD, CALIBRATION_FOLD = 5, 0, 4
-# Evidence is calibrated in this many steps of this width.
-_STEPS, _STEP = 4096, 0.0005
+# Evidence is counted in this many steps of this width, up and down.
+_STEPS, _STEP = 8192, 0.0005
 # Labels that may be sent to every executor; more are joined by shuffling.
 BROADCAST_LABELS = 2_000_000
 
-# The last ORDER - 1 bytes of a packed run.
-_TAIL = (1 << 8 * (ORDER - 1)) - 1
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 
@@ -61,13 +60,14 @@ def _slot(packed: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator) -> Iterator:
-    """Counts of byte runs by class, summed within slices of the input."""
+    """In how many documents of each class an expression occurs, summed within slices of the input."""
     import pyarrow as pa
     for batch in batches:
-        for part in slices(batch, 1, 4 << 20):
+        for part in slices(batch, 1):
             packed, text = _grams(*text_buffers(part.column(1)))
-            toxic = part.column(0).to_numpy()[text] > 0
-            runs, at = np.unique(packed, return_inverse=True)
+            once = np.unique(text.astype(np.uint64) << np.uint64(8 * ORDER) | packed)
+            toxic = part.column(0).to_numpy()[(once >> np.uint64(8 * ORDER)).astype(np.int64)] > 0
+            runs, at = np.unique(once & np.uint64((1 << 8 * ORDER) - 1), return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(runs.view(np.int64)), pa.array(np.bincount(at[toxic], minlength=len(runs))),
                  pa.array(np.bincount(at[~toxic], minlength=len(runs)))], names=["run", "toxic", "ordinary"])
@@ -93,49 +93,43 @@ def _fold_table(rows: DataFrame, key: str, values: list[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Counts of runs and contexts by class, of shared continuations, and the logistic curve."""
+    """Discounted log-likelihood difference of every table slot, and the cut with its steepness."""
 
-    runs: np.ndarray
-    contexts: np.ndarray
-    shared: np.ndarray
+    ratio: np.ndarray
+    cut: float = 0.0
     slope: float = 1.0
-    intercept: float = 0.0
 
     def evidence(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per byte of each text; 0 for texts under ORDER bytes."""
+        """Toxic minus ordinary log-likelihood per expression; 0 for texts under ORDER bytes."""
         packed, text = _grams(data, offsets)
-        run = self.runs[_slot(packed)]
-        context = self.contexts[_slot(packed >> np.uint64(8))]
-        shared = self.shared[_slot(packed & np.uint64(_TAIL)), 0]
-        likely = []
-        for c in (0, 1):
-            total = np.maximum(context[:, c], 1)
-            own = np.maximum(run[:, c] - DISCOUNT, 0) / total
-            spare = np.where(context[:, c] > 0, DISCOUNT * context[:, 2 + c] / total, 1)
-            likely.append(own + spare * shared)
-        ratio = np.log(likely[0] / likely[1])
         n = len(offsets) - 1
-        return np.bincount(text, ratio, n) / np.maximum(np.bincount(text, minlength=n), 1)
+        return np.bincount(text, self.ratio[_slot(packed)], n) / np.maximum(np.bincount(text, minlength=n), 1)
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.intercept, -30, 30)))
-
-
-def _logistic(x: np.ndarray, positive: np.ndarray, negative: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton steps on counted values, both classes weighing alike."""
-    scale = max(float(np.abs(x).max()), 1e-9)
-    rows = np.stack([x / scale, np.ones_like(x)], axis=1)
-    up, down = positive / max(positive.sum(), 1), negative / max(negative.sum(), 1)
-    beta = np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(rows @ beta, -30, 30)))
-        slope = rows.T @ (up * (1 - p) - down * p) - 1e-4 * beta
-        bend = (rows * ((up + down) * p * (1 - p))[:, None]).T @ rows + 1e-4 * np.eye(2)
-        step = np.linalg.solve(bend, slope)
-        beta += step
-        if np.abs(step).max() < 1e-9:
-            break
-    return float(beta[0] / scale), float(beta[1])
+        return 1 / (1 + np.exp(-np.clip(self.slope * (evidence - self.cut), -30, 30)))
+
+
+def _ratio(counts: np.ndarray) -> np.ndarray:
+    """Log-likelihood difference of expressions counted by class (toxic, ordinary)."""
+    total = np.maximum(counts.sum(axis=0), 1)
+    types = (counts > 0).sum(axis=0)
+    shared = 1 / max(int((counts.sum(axis=1) > 0).sum()), 1)
+    likely = np.maximum(counts - DISCOUNT, 0) / total + np.maximum(DISCOUNT * types, 1) / total * shared
+    return np.log(likely[:, 0] / likely[:, 1]).astype(np.float32)
+
+
+def _best_cut(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
+    """The cut with the fewest errors on counted evidence, the highest of equals, and a slope.
+
+    The slope gives the average ordinary document a probability of one in ten.
+    """
+    order = np.argsort(x)
+    x, toxic, ordinary = x[order], toxic[order], ordinary[order]
+    errors = np.concatenate([[0], np.cumsum(toxic)]) + ordinary.sum() - np.concatenate([[0], np.cumsum(ordinary)])
+    at = len(x) - int(np.argmin(errors[::-1]))
+    edges = np.concatenate([[x[0] - _STEP], (x[1:] + x[:-1]) / 2, [x[-1] + _STEP]])
+    usual = float((x * ordinary).sum() / max(ordinary.sum(), 1))
+    return float(edges[at]), float(np.log(9) / max(edges[at] - usual, _STEP))
 
 
 def _score(docs: DataFrame, model: ToxicityModel, name: str, value) -> DataFrame:
@@ -155,7 +149,7 @@ def _score(docs: DataFrame, model: ToxicityModel, name: str, value) -> DataFrame
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit both models and the curve on labelled documents outside the held-out fold.
+    """Fit both models and the cut on labelled documents outside the held-out fold.
 
     docs: doc_id and text. labels: doc_id and toxic (over 0 means toxic; null
     labels are ignored, and of repeated ones the highest counts). Without any
@@ -166,18 +160,14 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if marks.count() <= BROADCAST_LABELS:
         marks = F.broadcast(marks)
     known = docs.select("doc_id", F.col("text").cast("string")).join(marks, "doc_id").select("doc_id", "toxic", "text")
+    # Of equal texts with the same label, one is enough.
+    single = (known.groupBy(F.xxhash64("text").alias("_text"), "toxic").agg(F.min("doc_id").alias("doc_id"))
+              .select("doc_id").checkpoint())
+    known = known.join(F.broadcast(single) if single.count() <= BROADCAST_LABELS else single, "doc_id", "left_semi")
     counts = (known.where(fold(F.col("doc_id")) != CALIBRATION_FOLD).select("toxic", "text")
               .mapInArrow(_count, "run long, toxic long, ordinary long")
-              .groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).checkpoint())
-    contexts = (counts.groupBy(F.shiftrightunsigned("run", 8).alias("context"))
-                .agg(F.sum("toxic").alias("a"), F.sum("ordinary").alias("b"),
-                     F.count_if(F.col("toxic") > 0).alias("c"), F.count_if(F.col("ordinary") > 0).alias("d")))
-    # How widespread an expression is: its share of all contexts, over both classes.
-    spread = _fold_table(counts.groupBy(F.col("run").bitwiseAND(F.lit(_TAIL)).alias("tail"))
-                         .agg(F.count(F.lit(1)).alias("n")), "tail", ["n"])
-    model = ToxicityModel(_fold_table(counts, "run", ["toxic", "ordinary"]),
-                          _fold_table(contexts, "context", ["a", "b", "c", "d"]),
-                          (spread + 0.5) / max(float(spread.sum()), 1.0))
+              .groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    model = ToxicityModel(_ratio(_fold_table(counts, "run", ["toxic", "ordinary"])))
     scored = _score(known.where(fold(F.col("doc_id")) == CALIBRATION_FOLD).select("toxic", "text"), model,
                     "evidence", lambda m, e: e)
     step = F.least(F.greatest(F.round(F.col("evidence") / _STEP), F.lit(-_STEPS)), F.lit(_STEPS)).cast("int")
@@ -185,15 +175,15 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                                                    F.count_if(F.col("toxic") <= 0).alias("ordinary")).collect())
     if not seen:
         return model
-    x, up, down = (np.array([r[i] for r in seen], dtype=float) for i in range(3))
-    slope, intercept = _logistic(x * _STEP, up, down)
-    return replace(model, slope=slope, intercept=intercept)
+    x, toxic, ordinary = (np.array([r[i] for r in seen], dtype=float) for i in range(3))
+    cut, slope = _best_cut(x * _STEP, toxic, ordinary)
+    return replace(model, cut=cut, slope=slope)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add score, the probability (0 to 1) that a text is toxic.
 
     docs: text as its last column, which is replaced; other columns stay. Null
-    texts count as empty, and texts without evidence get the curve's value at 0.
+    texts count as empty, and texts without evidence count as evidence 0.
     """
     return _score(docs, model, "score", lambda m, e: m.probability(e))
