@@ -258,9 +258,8 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, anchor: int = ANCH
                         ((F.col("_n") > F.col("_same")) & (F.col("_nth") == 1)).alias("open")).checkpoint())
     open_rows = repeated.groupBy(ROW).agg(F.max("open").alias("_any")).where("_any").drop("_any")
     places = (repeated.join(open_rows, ROW, "left_semi").groupBy(ROW)
-              .agg(F.array_sort(F.collect_list(F.struct("start", "open"))).alias("places"), ).checkpoint())
-    n_places = places.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
-    regions = (_beside(docs, places, n_places, "inner").select(ROW, "text", "places")
+              .agg(F.array_sort(F.collect_list(F.struct("start", "open"))).alias("places")))
+    regions = (docs.join(places, ROW).select(ROW, "text", "places")
                .mapInArrow(_cut_regions(least, anchor), "anchor long, _row long, start long, text binary").checkpoint())
     crowded = regions.groupBy("anchor").count().where(F.col("count") > ANCHOR_REGIONS).select("anchor").checkpoint()
     few = regions.join(crowded, "anchor", "left_anti")
