@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -47,21 +45,18 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return both.where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component, and its size.
 
     nodes: one column `node`; edges: columns src, dst (any orientation,
     self-links ignored). Returns node, cluster, size.
     """
     current = _symmetric(edges).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         step = _small_star(_large_star(current)).checkpoint()
         if _same(step, current):
             break
         current = step
-    else:
-        raise RuntimeError("connected components did not converge")
     best = current.groupBy("src").agg(F.min("dst").alias("m"))
     labelled = (nodes.join(best, nodes["node"] == best["src"], "left")
                 .select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("cluster")))

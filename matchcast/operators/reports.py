@@ -65,9 +65,14 @@ def _ranked(rows: DataFrame, partition: list[str], k: int) -> DataFrame:
 
 def top_picks(predictions: DataFrame, as_of=None, k: int = TOP_K) -> DataFrame:
     """The k best fixtures of the next slate in each of the four markets."""
+    return slate_picks(next_slate(predictions, as_of), k)
+
+
+def slate_picks(slate: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k best rows of one slate's predictions in each of the four markets."""
     keep = ["source_file", "row_no", "date", "time", "match_date", "league", "home_team",
             "away_team", "match", "pick", "p_1x", "p_x2"]
-    return _ranked(_unpivot_markets(next_slate(predictions, as_of), keep), ["market"], k)
+    return _ranked(_unpivot_markets(slate, keep), ["market"], k)
 
 
 def top_picks_by_date(predictions: DataFrame, as_of=None, k: int = TOP_K) -> DataFrame:

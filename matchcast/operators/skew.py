@@ -7,9 +7,8 @@ exceeds a threshold are split: each big-side row of a hot key draws a salt
 from a hash of its own row key, and the lookup table repeats the hot key's
 row once per salt, so the key's rows spread over that many tasks.
 
-The hot-key list is broadcast, and its size is bounded by construction: it
-holds at most the MAX_HOT_KEYS heaviest keys above the threshold (a key left
-out is still joined, only unsalted).
+The hot-key list is broadcast, and its size is bounded by construction: no more
+keys than the number of big-side rows divided by the threshold can exceed it.
 
 Use it when the lookup table is known to be too large to broadcast: it
 shuffles the big side on (key, salt). When the table is small, a plain join
@@ -24,26 +23,20 @@ from pyspark.sql import functions as F
 
 # Big-side rows of one key that one task handles comfortably.
 HOT_ROWS = 2_000_000
-# Upper bound on the number of keys treated as hot (the broadcast list).
-MAX_HOT_KEYS = 10_000
-# Upper bound on the salts of one key (parallelism, not a cap on rows).
-MAX_SALTS = 4096
 
 
-def hot_keys(table: DataFrame, keys: list[str], weight: str, hot_rows: int | None = None,
-             max_hot_keys: int | None = None) -> DataFrame:
-    """The heaviest keys above hot_rows (at most max_hot_keys), with their salt counts."""
+def hot_keys(table: DataFrame, keys: list[str], weight: str,
+             hot_rows: int | None = None) -> DataFrame:
+    """The keys above hot_rows, with their salt counts."""
     hot_rows = HOT_ROWS if hot_rows is None else hot_rows
-    max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
-    salts = F.least(F.ceil(F.col(weight) / F.lit(float(hot_rows))), F.lit(MAX_SALTS))
+    salts = F.ceil(F.col(weight) / F.lit(float(hot_rows)))
     return (table.where(F.col(weight) > F.lit(hot_rows))
-            .orderBy(F.col(weight).desc(), *keys).limit(max_hot_keys)
             .select(*keys, salts.cast("int").alias("_salts")))
 
 
 def salted_lookup(big: DataFrame, table: DataFrame, keys: list[str], weight: str,
                   row_key: list[str], hot_rows: int | None = None,
-                  max_hot_keys: int | None = None, hot: DataFrame | None = None) -> DataFrame:
+                  hot: DataFrame | None = None) -> DataFrame:
     """Left-join `table` (one row per key) onto `big`, splitting hot keys.
 
     row_key names big-side columns that identify a row (the salt is a hash
@@ -52,7 +45,7 @@ def salted_lookup(big: DataFrame, table: DataFrame, keys: list[str], weight: str
     hot_keys (with the same key names) to share it between lookups.
     """
     if hot is None:
-        hot = hot_keys(table, keys, weight, hot_rows, max_hot_keys)
+        hot = hot_keys(table, keys, weight, hot_rows)
     hot = F.broadcast(hot)
     n_salts = F.coalesce(F.col("_salts"), F.lit(1))
     rows = (big.join(hot, keys, "left")

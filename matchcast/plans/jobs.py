@@ -26,6 +26,12 @@ from matchcast.sources.tables import (TEXT_COLUMNS, read_drop_rows, read_drops,
 KEY = ["source_file", "row_no"]
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """Write a table and return it as stored. Jobs without an out_dir use a fresh shared folder."""
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.load_fixtures(read_fixtures(spark, data_dir))
 
@@ -136,12 +142,9 @@ def most_likely_score(spark, data_dir):
 # ---------------------------------------------------------------- tables
 
 def predict_fixtures(spark, data_dir, out_dir=None):
-    """The predictions table (cumulative ratings); with out_dir also stored there."""
+    """The predictions table (cumulative ratings), stored in out_dir and read from there."""
     pred = P.predict_fixtures(_matches(spark, data_dir))
-    if out_dir is not None:
-        pred.write.mode("overwrite").parquet(out_dir)
-        pred = spark.read.parquet(out_dir)
-    return pred
+    return _stored(pred, out_dir or scratch_path(spark, "predictions"))
 
 
 def _scoped(spark, data_dir, scope):
@@ -161,22 +164,18 @@ def predict_fixtures_global_scope(spark, data_dir):
 
 
 def grade_history(spark, data_dir, out_dir=None):
-    """The graded history table; with out_dir also stored there."""
+    """The graded history table, stored in out_dir and read from there."""
     hist = P.grade_history(_matches(spark, data_dir))
-    if out_dir is not None:
-        hist.write.mode("overwrite").parquet(out_dir)
-        hist = spark.read.parquet(out_dir)
-    return hist
+    return _stored(hist, out_dir or scratch_path(spark, "history"))
 
 
 def load_match_tables(spark, data_dir, out_dir=None):
     """Every row scored once: predictions and history side by side.
 
-    With out_dir the predictions, history and league list are stored below it.
+    The predictions, history and league list are stored below out_dir.
     """
     m = _matches(spark, data_dir)
-    if out_dir is not None:
-        P.write_match_tables(m, out_dir)
+    P.write_match_tables(m, out_dir or scratch_path(spark, "match-tables"))
     return P.match_tables(m).select(*P.LOAD_COLUMNS)
 
 
@@ -199,16 +198,21 @@ def load_league_folder(spark, root, out_dir=None):
 
 # ---------------------------------------------------------------- reports
 
+def _predicted_slate(spark, data_dir, as_of):
+    """Predictions for the next slate; its date is found before anything is rated."""
+    m = _matches(spark, data_dir)
+    slate = reports.next_slate(m.where(~F.col("played")), as_of)
+    return P.predict_fixtures(m, pending=slate)
+
+
 def next_slate(spark, data_dir, as_of=None):
     """Pending fixtures on the first match date on or after as_of."""
-    pred = P.predict_fixtures(_matches(spark, data_dir))
-    return reports.next_slate(pred, as_of).select(*KEY, "match_date", "league", "match")
+    return _predicted_slate(spark, data_dir, as_of).select(*KEY, "match_date", "league", "match")
 
 
 def top_picks(spark, data_dir, as_of=None):
     """Top four of the next slate in each market."""
-    pred = P.predict_fixtures(_matches(spark, data_dir))
-    return reports.top_picks(pred, as_of).select(
+    return reports.slate_picks(_predicted_slate(spark, data_dir, as_of)).select(
         "market", "rank", *KEY, "date", "time", "league", "match", "pick", "p_1x", "p_x2", "p")
 
 
@@ -221,8 +225,8 @@ def top_picks_by_date(spark, data_dir, as_of=None):
 
 def pick_cards(spark, data_dir, as_of=None):
     """Text card of every top pick."""
-    pred = P.predict_fixtures(_matches(spark, data_dir))
-    return reports.pick_cards(reports.top_picks(pred, as_of)).select("market", "rank", "card")
+    picks = reports.slate_picks(_predicted_slate(spark, data_dir, as_of))
+    return reports.pick_cards(picks).select("market", "rank", "card")
 
 
 def browse_predictions(spark, data_dir, league=None, matchday=None):
@@ -545,11 +549,20 @@ def feed_ingest_report(spark, data_dir):
 
 
 def clean_feeds(spark, data_dir, out_dir=None):
-    """Canonical league rows from the raw feeds; optionally written as league files."""
-    rows = cleaning.clean_feeds(read_feed_lines(spark, data_dir),
-                                read_feed_names(spark, data_dir))
-    if out_dir is not None:
-        league_files.write_league_files(cleaning.as_league_rows(rows), out_dir)
+    """Canonical league rows from the raw feeds.
+
+    Stores the rows, the same as league CSV files, and the report of every feed
+    below out_dir.
+    """
+    return _clean_and_store(spark, data_dir, out_dir or scratch_path(spark, "clean-feeds"))
+
+
+def _clean_and_store(spark, data_dir, out_dir):
+    rows, report = cleaning.clean_and_report(read_feed_lines(spark, data_dir),
+                                             read_feed_names(spark, data_dir))
+    report.write.mode("overwrite").parquet(f"{out_dir}/feed_report")
+    rows = _stored(rows, f"{out_dir}/rows")
+    league_files.write_league_files(cleaning.as_league_rows(rows), f"{out_dir}/league_files")
     return rows
 
 
@@ -566,22 +579,15 @@ def union_leagues(spark, data_dir):
 def feeds_to_predictions(spark, data_dir, out_dir=None):
     """Clean feeds, lay them over the stored league files and predict.
 
-    A cleaned feed replaces every stored row of its league file. With out_dir
-    the feed report, the cleaned league files and the predictions table are
-    written below it.
+    A cleaned feed replaces every stored row of its league file. The feed
+    report, the cleaned rows and league files and the predictions table are
+    written below out_dir, and the prediction reads the cleaned rows from there.
     """
-    lines, names = read_feed_lines(spark, data_dir), read_feed_names(spark, data_dir)
-    fresh = cleaning.as_league_rows(cleaning.clean_feeds(lines, names))
-    stored = read_fixtures(spark, data_dir)
-    merged = stored.join(fresh.select("source_file").distinct(), "source_file",
-                         "left_anti").unionByName(fresh)
-    pred = P.predict_fixtures(M.load_fixtures(merged))
-    if out_dir is not None:
-        cleaning.feed_outcomes(lines, names).write.mode("overwrite").parquet(
-            f"{out_dir}/feed_report")
-        league_files.write_league_files(fresh, f"{out_dir}/league_files")
-        pred.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-        pred = spark.read.parquet(f"{out_dir}/predictions")
+    out_dir = out_dir or scratch_path(spark, "feeds-to-predictions")
+    fresh = cleaning.as_league_rows(_clean_and_store(spark, data_dir, out_dir))
+    merged = read_fixtures(spark, data_dir).join(
+        fresh.select("source_file").distinct(), "source_file", "left_anti").unionByName(fresh)
+    pred = _stored(P.predict_fixtures(M.load_fixtures(merged)), f"{out_dir}/predictions")
     return pred.select(*KEY, "league", "match", "pick", "p_1x", "p_x2", "p_over15", "p_over25",
                        "p_btts", "grid_mass")
 
@@ -610,10 +616,7 @@ def merge_league_snapshots(spark, data_dir, out_dir=None):
     merged = snapshots.merge_league_snapshots(read_fixtures(spark, data_dir),
                                               read_drops(spark, data_dir),
                                               read_drop_rows(spark, data_dir))
-    if out_dir is not None:
-        merged.write.mode("overwrite").parquet(out_dir)
-        merged = spark.read.parquet(out_dir)
-    return merged
+    return _stored(merged, out_dir or scratch_path(spark, "merged-leagues"))
 
 
 def changed_leagues(spark, data_dir):

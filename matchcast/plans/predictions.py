@@ -68,12 +68,14 @@ def score(rated: DataFrame, max_goals: int = MAX_GOALS) -> DataFrame:
 
 
 def predict_fixtures(matches: DataFrame, scope: str = "cumulative",
-                     max_goals: int = MAX_GOALS) -> DataFrame:
+                     max_goals: int = MAX_GOALS, pending: DataFrame | None = None) -> DataFrame:
     """The predictions table: every row without a parsed score, scored.
 
     Placeholder, postponed, cancelled and repeated rows are all included.
+    pending may narrow the rows to score; ratings always come from all matches.
     """
-    pending = matches.where(~F.col("played"))
+    if pending is None:
+        pending = matches.where(~F.col("played"))
     scored = score(rate(matches, scope, pending), max_goals)
     return scored.withColumn(
         "match", F.concat(F.col("home_team"), F.lit(" vs "), F.col("away_team"))

@@ -22,23 +22,17 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inputs above this estimated size are never re-spread: they already split into
-# enough scan tasks, and a shuffle of them would cost more than it saves.
-SPREAD_MAX_BYTES = 1 << 30
-
-
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Give a small scan at least as many partitions as the session has task slots.
 
     A table stored as one or a few large row groups would otherwise run all
     of its row-level work (parsing, lookups, scoring) in one task. Such a
     table is hashed on its unique row key, which is skew-free and gives the
-    same partitions when a lost task is recomputed. Tables larger than
-    SPREAD_MAX_BYTES, or already split into enough tasks, are left alone.
+    same partitions when a lost task is recomputed. A table already split
+    into enough tasks is left alone.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) > SPREAD_MAX_BYTES or df.rdd.getNumPartitions() >= slots:
+    if df.rdd.getNumPartitions() >= slots:
         return df
     return df.repartition(slots, *keys)
 

@@ -14,10 +14,9 @@ def test_salted_equals_plain_join(spark):
     table = big.groupBy("team").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "value", F.length("team") * 10 + F.col("n") % 7)
     table = table.unionByName(spark.createDataFrame([("absent", 1, 5)], "team string, n long, value long"))
-    hot = hot_keys(table, ["team"], "n", hot_rows=500, max_hot_keys=100).collect()
+    hot = hot_keys(table, ["team"], "n", hot_rows=500).collect()
     assert [(r["team"], r["_salts"]) for r in hot] == [("hot", 7)]
-    got = salted_lookup(big, table, ["team"], "n", ["row_no"], hot_rows=500,
-                        max_hot_keys=100)
+    got = salted_lookup(big, table, ["team"], "n", ["row_no"], hot_rows=500)
     plain = big.join(table.drop("n"), "team", "left")
     assert sorted(map(tuple, got.select("row_no", "team", "value").collect())) == sorted(
         map(tuple, plain.select("row_no", "team", "value").collect()))
@@ -40,8 +39,9 @@ def test_salted_ratings_equal_plain(spark, small):
         map(tuple, rate(m, "cumulative").select(*cols).collect()))
 
 
-def test_hot_list_is_bounded(spark):
+def test_hot_list_is_bounded_by_the_rows(spark):
     table = spark.range(1000).select(F.col("id").cast("string").alias("team"),
-                                     F.lit(1000).alias("n"))
-    # Every key weighs the same; the bound still admits at most max_hot_keys of them.
-    assert hot_keys(table, ["team"], "n", hot_rows=1, max_hot_keys=10).count() <= 10
+                                     F.col("id").alias("n"))
+    found = hot_keys(table, ["team"], "n", hot_rows=900).collect()
+    assert {r["team"] for r in found} == {str(i) for i in range(901, 1000)}
+    assert len(found) <= sum(range(1000)) / 900
