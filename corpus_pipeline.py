@@ -16,21 +16,25 @@ from matchcast.llm.rows import ROW, with_row
 from matchcast.session import scratch_path
 
 
+def _whole(docs: DataFrame, *columns: str) -> DataFrame:
+    """Documents as one column, so that no name of theirs meets one that a stage adds, beside some of them."""
+    return docs.select(F.struct("*").alias("_doc"), *columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score under 0.5 for toxicity."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
     model = toxicity.train(docs, labels)
-    scored = toxicity.score(docs.select("*", F.col("text").alias("_text")), model)
-    return scored.where("score < 0.5").select(docs.columns)
+    return toxicity.score(_whole(docs, "text"), model).where("score < 0.5").select("_doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares most of its five-word shingles."""
-    rows = with_row(docs)
+    rows = with_row(_whole(docs, "text"))
     # Row numbers stand in for ids, so that null and repeated ids are judged by their texts alone.
     found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
     dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias(ROW)).checkpoint()
-    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
+    return rows.join(dropped, ROW, "left_anti").select("_doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,9 +44,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document once, and those of small sources up to twice."""
-    rows = with_row(docs)
+    rows = with_row(_whole(docs, "source", "text"))
     counts = tokens.with_token_count(rows.select(ROW, "source", "text")).checkpoint()
-    return mixing.apply_mix(rows, mixing.plan_mix(counts, max_repeats=2)).select(docs.columns)
+    return mixing.apply_mix(rows.drop("text"), mixing.plan_mix(counts, max_repeats=2)).select("_doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -317,7 +317,8 @@ def remove_passages(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     docs: text and any columns, a stored table. Characters that a span covers
     only in part are kept, so that the result is text. Null texts stay null.
     """
-    rows, names = with_row(docs), docs.columns
+    names = docs.columns
+    rows = with_row(docs.select(F.struct("*").alias("_doc"), "text"))
     at = docs.columns.index("text")
     last = len(docs.columns)
 
@@ -343,4 +344,4 @@ def remove_passages(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     joined = _beside(rows, spans := repeated_spans(rows, least), spans.count(), "left")
-    return joined.select(*docs.columns, "starts", "ends").mapInArrow(cut, docs.schema)
+    return joined.select("_doc.*", "starts", "ends").mapInArrow(cut, docs.schema)
