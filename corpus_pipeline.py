@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchcast.llm import mixing, packing, passages, tokens, toxicity
 from matchcast.llm.near_duplicates import near_duplicates
-from matchcast.llm.rows import ROW, with_row
+from matchcast.llm.rows import ROW, with_row, without_rows
 from matchcast.session import scratch_path
 
 
@@ -25,7 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents that score under 0.5 for toxicity."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
     model = toxicity.train(docs, labels)
-    return toxicity.score(_whole(docs, "text"), model).where("score < 0.5").select("_doc.*")
+    rows = with_row(_whole(docs, "text"))
+    toxic = toxicity.score(rows.select(ROW, "text"), model).where("score >= 0.5")
+    return without_rows(rows, toxic).select("_doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,8 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     rows = with_row(_whole(docs, "text"))
     # Row numbers stand in for ids, so that null and repeated ids are judged by their texts alone.
     found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
-    dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias(ROW)).checkpoint()
-    return rows.join(dropped, ROW, "left_anti").select("_doc.*")
+    return without_rows(rows, found.where(~F.col("kept")).select(F.col("doc_id").alias(ROW))).select("_doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROW = "_row"
+# Row numbers that may be sent to every executor; more are joined by shuffling.
+BROADCAST_ROWS = 2_000_000
 
 
 def with_row(df: DataFrame) -> DataFrame:
@@ -16,3 +18,9 @@ def with_row(df: DataFrame) -> DataFrame:
     of the table may be null or repeat; these numbers never do.
     """
     return df.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose number is not among the dropped ones."""
+    numbers = dropped.select(ROW).checkpoint()
+    return rows.join(F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers, ROW, "left_anti")

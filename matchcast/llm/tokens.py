@@ -24,7 +24,7 @@ _PLAIN = regex.compile("[!-~¡-¬®-įı-ž]+")
 # How the vocabulary splits a chunk into words.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _KEPT_CHUNK_CHARS = 48
-_KEPT_ENTRIES = 400_000
+_KEPT_ENTRIES = 200_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
