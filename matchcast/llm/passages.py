@@ -28,7 +28,7 @@ from matchcast.llm.streams import groups, slices, text_buffers
 
 LEAST_BYTES, ANCHOR_BYTES = 200, 50
 # Text of one suffix array; an anchor with more regions is settled string by string.
-BLOCK_BYTES, ANCHOR_REGIONS = 1 << 19, 4096
+BLOCK_BYTES, ANCHOR_REGIONS = 1 << 18, 2048
 # Rows that may be sent to every executor; more are joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 _SPAN = "_row long, start long, size long"

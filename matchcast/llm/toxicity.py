@@ -63,7 +63,7 @@ def _count(batches: Iterator) -> Iterator:
     """In how many documents of each class an expression occurs, summed within slices of the input."""
     import pyarrow as pa
     for batch in batches:
-        for part in slices(batch, 1):
+        for part in slices(batch, 1, 1 << 19):
             packed, text = _grams(*text_buffers(part.column(1)))
             once = np.unique(text.astype(np.uint64) << np.uint64(8 * ORDER) | packed)
             toxic = part.column(0).to_numpy()[(once >> np.uint64(8 * ORDER)).astype(np.int64)] > 0
