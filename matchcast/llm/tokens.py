@@ -54,24 +54,18 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
-        self._words: dict[str, bytes] = {}
+        self._words = _Lookup(self._encode_word)
         self._chunks = _Lookup(self._encode_chunk)
 
     def _encode_word(self, word: str) -> bytes:
         mapped = word.encode().decode("latin-1").translate(self._letters)
-        ids = np.array([t.id for t in self._model.tokenize(mapped)], dtype="<u4").tobytes()
-        if len(self._words) >= _KEPT_ENTRIES:
-            self._words.clear()
-        self._words[word] = ids
-        return ids
+        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(mapped)])
 
     def _encode_chunk(self, chunk: str) -> bytes:
         if len(chunk) > _KEPT_CHUNK_CHARS or "<|" in chunk or not _PLAIN.fullmatch(chunk):
             ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
-        words = self._words
-        return b"".join(words.get(w) or self._encode_word(w)
-                        for w in _WORDS.findall(chunk.lower()))
+        return b"".join(map(self._words.__getitem__, _WORDS.findall(chunk.lower())))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text; null counts as empty."""
@@ -81,18 +75,18 @@ class WordEncoder:
 
 
 class _Lookup(dict):
-    """Chunk encodings met so far; long chunks are not kept, and a full table starts anew."""
+    """Encodings met so far; long texts are not kept, and a full table starts anew."""
 
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self._encode(chunk)
-        if len(chunk) <= _KEPT_CHUNK_CHARS:
+    def __missing__(self, text: str) -> bytes:
+        ids = self._encode(text)
+        if len(text) <= _KEPT_CHUNK_CHARS:
             if len(self) >= _KEPT_ENTRIES:
                 self.clear()
-            self[chunk] = ids
+            self[text] = ids
         return ids
 
 
