@@ -15,7 +15,7 @@ from matchcast.functions.labels import (score_text, tier, verdict_hit, verdict_l
                                        verdict_percent)
 from matchcast.functions.poisson import MARKETS, with_markets
 from matchcast.operators import matches as M
-from matchcast.operators import (backtest, cleaning, fitting, graph, model, profiling, ratings,
+from matchcast.operators import (backtest, cleaning, fitting, graph, model, profiling, ratings, runs,
                                  reports, sketches, snapshots)
 from matchcast.plans import predictions as P
 from matchcast.session import scratch_path
@@ -180,19 +180,41 @@ def load_match_tables(spark, data_dir, out_dir=None):
 
 
 def load_league_folder(spark, root, out_dir=None):
-    """The dashboard load from a folder of canonical league CSV files.
+    """Typed matches of every league CSV file below root.
 
-    Reads every *.csv below root (columns bound by header name), skips and
-    reports files that lack a required column, and returns the combined rows
-    as load_match_tables does. With out_dir the predictions, history, league
-    list and the load report are stored below it.
+    Files that cannot be read are left out. Stores the matches and the report
+    of every file below out_dir.
     """
+    out_dir = out_dir or scratch_path(spark, "league-folder")
     rows, report = league_files.read_league_csvs(spark, root)
-    m = M.load_fixtures(rows)
-    if out_dir is not None:
-        loaded = report.where(F.col("outcome") == "loaded")
-        P.write_match_tables(m, out_dir, files=loaded)
-        report.write.mode("overwrite").parquet(f"{out_dir}/load_report")
+    matches = _stored(M.load_fixtures(rows), f"{out_dir}/matches")
+    _load_report(matches, report).write.mode("overwrite").parquet(f"{out_dir}/load_report")
+    return matches
+
+
+def league_load_report(spark, root):
+    """Per file of a league folder: loaded or dropped, why, its rows and how many were played."""
+    rows, report = league_files.read_league_csvs(spark, root)
+    return _load_report(M.load_fixtures(rows), report)
+
+
+def _load_report(matches, report):
+    played = matches.where("played").groupBy("source_file").agg(F.count(F.lit(1)).alias("played"))
+    return M.tag_league(report.join(played, "source_file", "left")).select(
+        "source_file", "league", "outcome", "reason", "rows",
+        F.when(F.col("outcome") == "loaded", F.coalesce("played", F.lit(0))).alias("played"))
+
+
+def load_folder_tables(spark, root, out_dir=None):
+    """The dashboard load from a folder of league CSV files.
+
+    Stores what load_league_folder does and the predictions, history and league
+    list below out_dir; returns the rows as load_match_tables does.
+    """
+    out_dir = out_dir or scratch_path(spark, "folder-tables")
+    m = load_league_folder(spark, root, out_dir)
+    loaded = spark.read.parquet(f"{out_dir}/load_report").where(F.col("outcome") == "loaded")
+    P.write_match_tables(m, out_dir, files=loaded)
     return P.match_tables(m).select(*P.LOAD_COLUMNS)
 
 
@@ -426,6 +448,19 @@ def pick_accuracy_by_league(spark, data_dir):
         "league", "market", "n", "hits", "hit_rate", "mean_p", "brier")
 
 
+def hit_rate_by_month(spark, data_dir):
+    """Per market and calendar month: graded matches, hits and mean stated probability."""
+    history = P.grade_history(_matches(spark, data_dir)).where(F.col("match_date").isNotNull())
+    return backtest.pick_accuracy(
+        history.withColumn("month", F.trunc("match_date", "month")), by=("month",)).select(
+        "market", "month", "n", "hits", "mean_p")
+
+
+def unbeaten_runs(spark, data_dir):
+    """Per team and venue: matches, and the current and longest run without defeat."""
+    return runs.unbeaten_runs(_matches(spark, data_dir))
+
+
 def calibration_by_tier(spark, data_dir):
     """Observed hit rate per market and confidence tier."""
     return backtest.calibration_by_tier(P.grade_history(_matches(spark, data_dir))).select(
