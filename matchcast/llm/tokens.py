@@ -62,10 +62,14 @@ class WordEncoder:
         return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(mapped)])
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        if len(chunk) > _KEPT_CHUNK_CHARS or "<|" in chunk or not _PLAIN.fullmatch(chunk):
+        plain = chunk.isascii() and chunk.isprintable() or _PLAIN.fullmatch(chunk)
+        if len(chunk) > _KEPT_CHUNK_CHARS or "<|" in chunk or not plain:
             ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
-        return b"".join(map(self._words.__getitem__, _WORDS.findall(chunk.lower())))
+        chunk = chunk.lower()
+        if chunk.isalpha():
+            return self._words[chunk]
+        return b"".join(map(self._words.__getitem__, _WORDS.findall(chunk)))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text; null counts as empty."""
