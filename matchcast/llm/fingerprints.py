@@ -91,14 +91,15 @@ def features(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> tuple
     texts = len(offsets) - 1
     levels = entropy_levels(data)
     hashes = RunHashes(data)
-    chosen, text = np.empty(0, np.int64), np.empty(0, np.int64)
-    if len(levels) >= WINDOW:
-        none = np.uint64(LEVELS + 2)
-        rank = np.where((levels >= LEAST_LEVEL) & _own_windows(offsets, len(levels)), rarity[levels], none)
-        best = first_minima(rank << np.uint64(48), WINDOW)
-        wins = np.bincount(best, minlength=len(levels))
-        chosen = np.flatnonzero((wins >= LEAST_WINS) & (rank != none))
-        text = np.searchsorted(offsets, chosen, "right") - 1
+    # Masked windows around the first and last text, as between all others, so that a text's
+    # features don't depend on where it stands.
+    none = np.uint64(LEVELS + 2)
+    rank = np.full(len(levels) + 2 * (WINDOW - 1), none)
+    own = (levels >= LEAST_LEVEL) & _own_windows(offsets, len(levels))
+    rank[WINDOW - 1:WINDOW - 1 + len(levels)][own] = rarity[levels[own]]
+    wins = np.bincount(first_minima(rank << np.uint64(48), WINDOW), minlength=len(rank))
+    chosen = np.flatnonzero((wins >= LEAST_WINS) & (rank != none)) - (WINDOW - 1)
+    text = np.searchsorted(offsets, chosen, "right") - 1
     bare = np.flatnonzero((np.bincount(text, minlength=texts) == 0) & (np.diff(offsets) > 0))
     found = np.concatenate([hashes.runs(chosen, chosen + WINDOW), hashes.runs(offsets[bare], offsets[bare + 1])])
     text = np.concatenate([text, bare])
