@@ -12,27 +12,22 @@ from pyspark.sql import functions as F
 
 from matchcast.llm import mixing, packing, passages, tokens, toxicity
 from matchcast.llm.near_duplicates import near_duplicates
-from matchcast.llm.rows import ROW, with_row, without_rows
+from matchcast.llm.rows import ROW, store_documents, without_rows
 from matchcast.session import scratch_path
 
 
-def _whole(docs: DataFrame, *columns: str) -> DataFrame:
-    """Documents as one column, so that no name of theirs meets one that a stage adds, beside some of them."""
-    return docs.select(F.struct("*").alias("_doc"), *columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score under 0.5 for toxicity."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
     model = toxicity.train(docs, labels)
-    rows = with_row(_whole(docs, "text"))
+    rows = store_documents(docs)
     toxic = toxicity.score(rows.select(ROW, "text"), model).where("score >= 0.5")
     return without_rows(rows, toxic).select("_doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares most of its five-word shingles."""
-    rows = with_row(_whole(docs, "text"))
+    rows = store_documents(docs)
     # Row numbers stand in for ids, so that null and repeated ids are judged by their texts alone.
     found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
     return without_rows(rows, found.where(~F.col("kept")).select(F.col("doc_id").alias(ROW))).select("_doc.*")
@@ -45,7 +40,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document once, and those of small sources up to twice."""
-    rows = with_row(_whole(docs, "source", "text"))
+    # The mix deals documents into blocks by number, which equal documents may share.
+    rows = docs.select(F.struct("*").alias("_doc"), "source", "text").withColumn(ROW, F.xxhash64("_doc"))
     counts = tokens.with_token_count(rows.select(ROW, "source", "text")).checkpoint()
     return mixing.apply_mix(rows.drop("text"), mixing.plan_mix(counts, max_repeats=2)).select("_doc.*")
 

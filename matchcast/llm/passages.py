@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.llm.hashing import RunHashes, first_minima
-from matchcast.llm.rows import ROW, with_row
+from matchcast.llm.rows import ROW, store_documents, store_rows
 from matchcast.llm.streams import groups, slices, text_buffers
 
 LEAST_BYTES, ANCHOR_BYTES = 200, 50
@@ -243,7 +243,7 @@ def _beside(docs: DataFrame, small: DataFrame, n: int, how: str) -> DataFrame:
 def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, anchor: int = ANCHOR_BYTES) -> DataFrame:
     """Byte spans covered by strings of `least` bytes that start more than once in the corpus.
 
-    docs: _row and text, a stored table. Texts are taken as UTF-8 bytes and
+    docs: _row and text, from store_rows. Texts are taken as UTF-8 bytes and
     never joined; a string may repeat within one text, also overlapping itself.
     Returns _row, starts and ends (maximal spans in order) for rows with any.
     """
@@ -280,12 +280,12 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, anchor: int = ANCH
 def removal_report(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     """What removing repeated passages leaves of each text.
 
-    docs: doc_id and text, a stored table; other columns are ignored. Returns
+    docs: doc_id and text; other columns are ignored. Returns
     doc_id, n_bytes, n_removed, n_spans and kept_sha256 (of the bytes that
     remain, which may cut through a character), one row per input row. Null and
     empty texts have no bytes. Repeated rows remove each other.
     """
-    rows = with_row(docs.select("doc_id", "text"))
+    rows = store_rows(docs.select("doc_id", "text"))
 
     def report(batches: Iterator) -> Iterator:
         import hashlib
@@ -314,11 +314,11 @@ def removal_report(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
 def remove_passages(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     """The documents without their repeated passages; all other columns stay.
 
-    docs: text and any columns, a stored table. Characters that a span covers
+    docs: text and any columns. Characters that a span covers
     only in part are kept, so that the result is text. Null texts stay null.
     """
     names = docs.columns
-    rows = with_row(docs.select(F.struct("*").alias("_doc"), "text"))
+    rows = store_documents(docs)
     at = docs.columns.index("text")
     last = len(docs.columns)
 

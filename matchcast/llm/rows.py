@@ -5,21 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.session import scratch_path
+
 ROW = "_row"
 # Row numbers that may be sent to every executor; more are joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 
 
 def with_row(df: DataFrame) -> DataFrame:
-    """Number the rows of a stored table.
+    """Number the rows, uniquely also where keys are null or repeat.
 
-    The number follows from the file split a row lies in, so every scan of the
-    same table gives the same numbers, also when a lost task runs again. Keys
-    of the table may be null or repeat; these numbers never do.
+    The numbers follow from how a scan splits its files, which may change with
+    the cores at hand. They hold within one scan only; what is read more than
+    once takes its numbers from store_rows.
     """
     return df.withColumn(ROW, F.monotonically_increasing_id())
 
 
+def store_rows(df: DataFrame) -> DataFrame:
+    """Number the rows once and store them in the shared folder, so that every scan sees the same numbers."""
+    path, rows = scratch_path(df.sparkSession, "rows"), with_row(df)
+    rows.write.parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_documents(docs: DataFrame) -> DataFrame:
+    """Stored rows with _doc, the document as one column so that no name of it meets another, and its text."""
+    return store_rows(docs.select(F.struct("*").alias("_doc"))).select("_doc", ROW, F.col("_doc.text").alias("text"))
+
+
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose number is not among the dropped ones."""
     numbers = dropped.select(ROW).checkpoint()
