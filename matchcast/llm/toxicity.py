@@ -11,9 +11,10 @@ A text's evidence is the difference of the two log-likelihoods per expression.
 The cut between toxic and ordinary is set on labelled documents that neither
 model has counted.
 
-All counts are made by Spark over all labelled rows and then folded into tables
-of TABLE_BITS bits, so the model that is sent to the executors has one size for
-any corpus.
+All counts are made by Spark over all labelled rows and kept by full expression,
+however many there are. Up to BROADCAST_RUNS of them are sent to every executor
+as a hash table; more stay a Spark table, to which the expressions of the scored
+texts are joined. Both ways give the same evidence.
 """
 
 from __future__ import annotations
@@ -26,14 +27,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.hashing import mix
+from matchcast.llm.rows import ROW, store_rows
 from matchcast.llm.streams import slices, text_buffers
 
-ORDER, DISCOUNT, TABLE_BITS = 5, 0.25, 22
+ORDER, DISCOUNT = 5, 0.25
 FOLDS, HELD_OUT_FOLD, CALIBRATION_FOLD = 5, 0, 4
 # Evidence is counted in this many steps of this width, up and down.
 _STEPS, _STEP = 8192, 0.0005
 # Labels that may be sent to every executor; more are joined by shuffling.
 BROADCAST_LABELS = 2_000_000
+# Expressions that may be sent to every executor; more are joined by shuffling.
+BROADCAST_RUNS = 1 << 22
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
@@ -55,8 +59,39 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return packed[inside], text[:n][inside]
 
 
-def _slot(packed: np.ndarray) -> np.ndarray:
-    return (mix(packed) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+class RunTable:
+    """Values by expression in a hash table, where each is found by its full bytes."""
+
+    _EMPTY = np.uint64(2**64 - 1)
+
+    def __init__(self, runs: np.ndarray, values: np.ndarray, unseen: float):
+        self._bits = max(4, (2 * len(runs)).bit_length())
+        self._keys = np.full(1 << self._bits, self._EMPTY)
+        self._values = np.full(1 << self._bits, unseen, dtype=np.float32)
+        slot = self._slot(runs)
+        while len(runs):
+            free = np.flatnonzero(self._keys[slot] == self._EMPTY)
+            self._keys[slot[free]] = runs[free]
+            placed = self._keys[slot] == runs
+            self._values[slot[placed]] = values[placed]
+            runs, values, slot = runs[~placed], values[~placed], self._next(slot[~placed])
+
+    def _slot(self, runs: np.ndarray) -> np.ndarray:
+        return (mix(runs) >> np.uint64(64 - self._bits)).astype(np.int64)
+
+    def _next(self, slot: np.ndarray) -> np.ndarray:
+        return (slot + 1) & (len(self._keys) - 1)
+
+    def find(self, runs: np.ndarray) -> np.ndarray:
+        """The value of each run, or that of unseen ones."""
+        slot = self._slot(runs)
+        key = self._keys[slot]
+        left = np.flatnonzero((key != runs) & (key != self._EMPTY))
+        while len(left):
+            slot[left] = self._next(slot[left])
+            key = self._keys[slot[left]]
+            left = left[(key != runs[left]) & (key != self._EMPTY)]
+        return self._values[slot]
 
 
 def _count(batches: Iterator) -> Iterator:
@@ -73,49 +108,46 @@ def _count(batches: Iterator) -> Iterator:
                  pa.array(np.bincount(at[~toxic], minlength=len(runs)))], names=["run", "toxic", "ordinary"])
 
 
-def _fold_table(rows: DataFrame, key: str, values: list[str]) -> np.ndarray:
-    """Sum values into the slots of a fixed-size table; at most 2**TABLE_BITS rows reach the driver."""
-    def slots(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        for batch in batches:
-            slot = _slot(batch.column(0).to_numpy().astype(np.int64).view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(slot), *batch.columns[1:]], names=["slot", *values])
-
-    folded = (rows.select(F.col(key).cast("long"), *[F.col(v).cast("long").alias(v) for v in values])
-              .mapInArrow(slots, "slot long, " + ", ".join(f"{v} long" for v in values))
-              .groupBy("slot").agg(*[F.sum(v).alias(v) for v in values])).toArrow()
-    table = np.zeros((1 << TABLE_BITS, len(values)), dtype=np.float32)
-    slot = folded.column(0).to_numpy()
-    for i in range(len(values)):
-        table[slot, i] = folded.column(i + 1).to_numpy()
-    return table
+def _runs_by_row(batches: Iterator) -> Iterator:
+    """How often each expression occurs in each numbered text."""
+    import pyarrow as pa
+    for batch in batches:
+        for part in slices(batch, 1, 1 << 19):
+            packed, text = _grams(*text_buffers(part.column(1)))
+            found, n = np.unique(text.astype(np.uint64) << np.uint64(8 * ORDER) | packed, return_counts=True)
+            row = part.column(0).to_numpy()[(found >> np.uint64(8 * ORDER)).astype(np.int64)]
+            run = (found & np.uint64((1 << 8 * ORDER) - 1)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(run), pa.array(n)], names=[ROW, "run", "n"])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Discounted log-likelihood difference of every table slot, and the cut with its steepness."""
+    """Log-likelihood difference of every counted expression and of unseen ones, and the cut with its steepness.
 
-    ratio: np.ndarray
+    ratios has run and ratio; table holds the same if there are few enough.
+    """
+
+    ratios: DataFrame
+    unseen: float
+    table: RunTable | None
     cut: float = 0.0
     slope: float = 1.0
 
-    def evidence(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per expression; 0 for texts under ORDER bytes."""
-        packed, text = _grams(data, offsets)
-        n = len(offsets) - 1
-        return np.bincount(text, self.ratio[_slot(packed)], n) / np.maximum(np.bincount(text, minlength=n), 1)
-
-    def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (evidence - self.cut), -30, 30)))
 
-
-def _ratio(counts: np.ndarray) -> np.ndarray:
-    """Log-likelihood difference of expressions counted by class (toxic, ordinary)."""
-    total = np.maximum(counts.sum(axis=0), 1)
-    types = (counts > 0).sum(axis=0)
-    shared = 1 / max(int((counts.sum(axis=1) > 0).sum()), 1)
-    likely = np.maximum(counts - DISCOUNT, 0) / total + np.maximum(DISCOUNT * types, 1) / total * shared
-    return np.log(likely[:, 0] / likely[:, 1]).astype(np.float32)
+def _model(counts: DataFrame) -> ToxicityModel:
+    """Smoothed log-likelihood differences of expressions counted by class (run, toxic, ordinary)."""
+    counts = counts.checkpoint()
+    *sums, n = counts.agg(F.sum("toxic"), F.sum("ordinary"), F.count_if(F.col("toxic") > 0),
+                          F.count_if(F.col("ordinary") > 0), F.count(F.lit(1))).first()
+    total, types = [max(x or 0, 1) for x in sums[:2]], sums[2:]
+    backoff = [max(DISCOUNT * t, 1) / all_ / max(n, 1) for t, all_ in zip(types, total)]
+    toxic, ordinary = (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total[i] + backoff[i]
+                       for i, c in enumerate(("toxic", "ordinary")))
+    ratios, unseen = counts.select("run", F.log(toxic / ordinary).alias("ratio")), float(np.log(backoff[0] / backoff[1]))
+    if n > BROADCAST_RUNS:
+        return ToxicityModel(ratios, unseen, None)
+    found = ratios.select("run", F.col("ratio").cast("float")).toArrow()
+    return ToxicityModel(ratios, unseen, RunTable(found.column(0).to_numpy().astype(np.uint64), found.column(1).to_numpy(), unseen))
 
 
 def _best_cut(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
@@ -132,22 +164,38 @@ def _best_cut(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[f
     return float(edges[at]), float(np.log(9) / max(edges[at] - usual, _STEP))
 
 
-def _score(docs: DataFrame, model: ToxicityModel, name: str, value) -> DataFrame:
-    """Replace the last column, a text, by a value of its evidence."""
-    kept = docs.columns[:-1]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _evidence(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
+    """Replace the last column, a text, by its toxic minus ordinary log-likelihood per expression.
+
+    Texts under ORDER bytes have 0.
+    """
+    *kept, text = docs.columns
+    if model.table is None:
+        return _joined_evidence(docs.select(F.struct(*kept).alias("_doc"), F.col(text).cast("string").alias("text")), model, name)
+    shared = docs.sparkSession.sparkContext.broadcast(model.table)
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
         for batch in batches:
             for part in slices(batch, len(kept)):
-                found = shared.value.evidence(*text_buffers(part.column(len(kept))))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(value(shared.value, found))],
-                                                 names=[*kept, name])
+                packed, owner = _grams(*text_buffers(part.column(len(kept))))
+                found = (np.bincount(owner, shared.value.find(packed), len(part))
+                         / np.maximum(np.bincount(owner, minlength=len(part)), 1))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found)], names=[*kept, name])
 
     return docs.mapInArrow(run, docs.select(*kept).schema.add(name, "double"))
 
 
+def _joined_evidence(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
+    """The evidence of _doc and text, by joining each text's expressions to the model."""
+    rows = store_rows(docs)
+    seen = (rows.select(ROW, "text").mapInArrow(_runs_by_row, f"{ROW} long, run long, n long").join(model.ratios, "run")
+            .groupBy(ROW).agg(F.sum(F.col("n") * (F.col("ratio") - model.unseen)).alias("_sum")))
+    n = F.octet_length("text") - (ORDER - 1)
+    found = F.when(n > 0, F.coalesce("_sum", F.lit(0.0)) / n + model.unseen).otherwise(0.0)
+    return rows.join(seen, ROW, "left").select("_doc.*", found.alias(name))
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit both models and the cut on labelled documents outside the held-out fold.
 
@@ -167,9 +215,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = (known.where(fold(F.col("doc_id")) != CALIBRATION_FOLD).select("toxic", "text")
               .mapInArrow(_count, "run long, toxic long, ordinary long")
               .groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    model = ToxicityModel(_ratio(_fold_table(counts, "run", ["toxic", "ordinary"])))
-    scored = _score(known.where(fold(F.col("doc_id")) == CALIBRATION_FOLD).select("toxic", "text"), model,
-                    "evidence", lambda m, e: e)
+    model = _model(counts)
+    scored = _evidence(known.where(fold(F.col("doc_id")) == CALIBRATION_FOLD).select("toxic", "text"), model, "evidence")
     step = F.least(F.greatest(F.round(F.col("evidence") / _STEP), F.lit(-_STEPS)), F.lit(_STEPS)).cast("int")
     seen = (scored.groupBy(step.alias("step")).agg(F.count_if(F.col("toxic") > 0).alias("toxic"),
                                                    F.count_if(F.col("toxic") <= 0).alias("ordinary")).collect())
@@ -186,4 +233,5 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     docs: text as its last column, which is replaced; other columns stay. Null
     texts count as empty, and texts without evidence count as evidence 0.
     """
-    return _score(docs, model, "score", lambda m, e: m.probability(e))
+    steep = F.least(F.greatest(model.slope * (F.col("score") - model.cut), F.lit(-30.0)), F.lit(30.0))
+    return _evidence(docs, model, "score").withColumn("score", 1 / (1 + F.exp(-steep)))
