@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import lengths, mixing, neighbours, packing, tokens, toxicity
+from matchcast.llm import centroids, lengths, mixing, neighbours, packing, tokens, toxicity
 from matchcast.llm.near_duplicates import near_duplicates
 from matchcast.llm.passages import removal_report
 from matchcast.llm.rows import ROW, with_row
@@ -67,3 +67,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all others."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors of 64 components in 40 clusters, after five rounds."""
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"), k=40, rounds=5, salt="2:")
