@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import centroids, lengths, mixing, neighbours, packing, tokens, toxicity
+from matchcast.llm import centroids, languages, lengths, mixing, neighbours, packing, tokens, toxicity
 from matchcast.llm.near_duplicates import near_duplicates
 from matchcast.llm.passages import removal_report
 from matchcast.llm.rows import ROW, with_row
@@ -72,3 +72,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vectors of 64 components in 40 clusters, after five rounds."""
     return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"), k=40, rounds=5, salt="2:")
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learnt from the labelled documents outside one fold."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = languages.fold(F.col("doc_id")) == languages.HELD_OUT_FOLD
+    found = languages.predict(docs, languages.train(docs))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
