@@ -601,6 +601,22 @@ def _clean_and_store(spark, data_dir, out_dir):
     return rows
 
 
+def clean_feed_folder(spark, root, feed_names, out_dir=None):
+    """Canonical league files from a folder of raw feed files, and their rows as read back.
+
+    feed_names maps a feed's path below root to its league file. Each league file
+    is written below out_dir/league_files, in place of an earlier one of its name;
+    files of other names stay. The report of every feed goes to out_dir/feed_report.
+    """
+    out_dir = out_dir or scratch_path(spark, "feed-folder")
+    lines, feeds_found = feeds.read_feed_folder(spark, root)
+    rows, report = cleaning.clean_and_report(lines, feed_names, feeds_found)
+    written = report.where("not superseded").select(F.col("canonical_name").alias("source_file"))
+    league_files.write_canonical_files(cleaning.as_league_rows(rows), written, f"{out_dir}/league_files")
+    report.write.mode("overwrite").parquet(f"{out_dir}/feed_report")
+    return league_files.read_canonical_files(spark, f"{out_dir}/league_files")
+
+
 def union_leagues(spark, data_dir):
     """League-file rows and freshly cleaned feed rows in one table, nothing dropped."""
     stored = read_fixtures(spark, data_dir).withColumn("origin", F.lit("fixtures"))
