@@ -99,3 +99,23 @@ def with_markets(df, home_mean: Column, away_mean: Column, max_goals: int = MAX_
     markets = grid_markets([F.col(f"{prefix}h{k}") for k in ks],
                            [F.col(f"{prefix}a{k}") for k in ks])
     return staged.withColumns(markets).drop(*terms.keys())
+
+
+def outcome_shares(home_mean: Column, away_mean: Column, max_goals: int = MAX_GOALS) -> tuple[Column, Column, Column]:
+    """Home win, draw and away win as shares of the grid's total mass.
+
+    The factor exp(-mean) is common to all terms of a side and cancels in a share,
+    so it is left out. Means of hundreds of goals, where it would be smaller than any
+    double, therefore still have their shares.
+    """
+    _check(max_goals)
+
+    def terms(mean: Column) -> list[Column]:
+        # Relative to the largest count, so that powers of a large mean stay small.
+        scale = F.greatest(mean, F.lit(1.0))
+        return [F.when(mean <= 0, F.lit(1.0)).otherwise(
+            F.pow(mean / scale, F.lit(float(k))) * F.pow(scale, F.lit(float(k - max_goals))) / F.lit(float(math.factorial(k))))
+            for k in range(max_goals + 1)]
+
+    grid = grid_markets(terms(home_mean), terms(away_mean))
+    return tuple(grid[name] / grid["grid_mass"] for name in ("p_home", "p_draw", "p_away"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.functions.labels import tier
@@ -43,13 +43,17 @@ def calibration_by_tier(history: DataFrame) -> DataFrame:
         F.avg(F.col("hit").cast("double")).alias("hit_rate"))
 
 
-def point_in_time_units(matches: DataFrame) -> DataFrame:
-    """Per team and match day: units from results dated strictly before that day.
+def dated_results(matches: DataFrame) -> DataFrame:
+    """Played rows with a real date."""
+    return matches.where(F.col("played") & F.col("match_date").isNotNull())
+
+
+def counts_before(dated: DataFrame) -> DataFrame:
+    """Per team and match day: wins and other results dated strictly before that day.
 
     Counts are reduced to one row per (team, day) before the running sum, so
     the window orders at most the days a team played.
     """
-    dated = matches.where(F.col("played") & F.col("match_date").isNotNull())
     apps = team_appearances(dated.select("source_file", "row_no", "match_date", "home_team",
                                          "away_team", "home_goals", "away_goals"),
                             keep=("match_date",))
@@ -57,11 +61,21 @@ def point_in_time_units(matches: DataFrame) -> DataFrame:
         F.count_if(F.col("won")).alias("wins"), F.count_if(~F.col("won")).alias("non_wins"))
     before = (Window.partitionBy("team").orderBy("match_date")
               .rowsBetween(Window.unboundedPreceding, -1))
-    wins = F.coalesce(F.sum("wins").over(before), F.lit(0))
-    non_wins = F.coalesce(F.sum("non_wins").over(before), F.lit(0))
-    return daily.select("team", "match_date",
-                        (F.lit(BASE_UNITS) + F.lit(WIN_UNITS) * wins
-                         + F.lit(OTHER_UNITS) * non_wins).cast("long").alias("units"))
+    return daily.select("team", "match_date", *[
+        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("wins", "non_wins")])
+
+
+def with_counts_before(dated: DataFrame) -> DataFrame:
+    """Add home_wins, home_non_wins, away_wins and away_non_wins as of the day before each row."""
+    counts = counts_before(dated)
+    for side in ("home", "away"):
+        own = counts.withColumnsRenamed({"team": f"{side}_team", "wins": f"{side}_wins", "non_wins": f"{side}_non_wins"})
+        dated = dated.join(own, [f"{side}_team", "match_date"], "left")
+    return dated
+
+
+def _units(side: str, win: Column, other: Column) -> Column:
+    return (F.lit(BASE_UNITS) + win * F.col(f"{side}_wins") + other * F.col(f"{side}_non_wins")).cast("long")
 
 
 def point_in_time_grades(matches: DataFrame) -> DataFrame:
@@ -71,15 +85,41 @@ def point_in_time_grades(matches: DataFrame) -> DataFrame:
     own result, same-day results or undated rows, and file order plays no
     part.
     """
-    dated = matches.where(F.col("played") & F.col("match_date").isNotNull())
-    units = point_in_time_units(matches)
-    home = units.withColumnsRenamed({"team": "home_team", "units": "home_units"})
-    away = units.withColumnsRenamed({"team": "away_team", "units": "away_units"})
-    rated = (dated.join(home, ["home_team", "match_date"], "left")
-             .join(away, ["away_team", "match_date"], "left"))
+    rated = with_counts_before(dated_results(matches)).withColumns(
+        {f"{side}_units": _units(side, F.lit(WIN_UNITS), F.lit(OTHER_UNITS)) for side in ("home", "away")})
     return grade(score(rated))
 
 
+def tune_weights(matches: DataFrame, win_weights: list[int], other_weights: list[int]) -> DataFrame:
+    """Brier scores of the point-in-time backtest for every pair of rating weights, in hundredths.
+
+    The teams' results before each match are counted once for all pairs. Rows with
+    equal counts and outcomes score alike, so they are summed up before any
+    probability is computed: the work per pair follows the number of different
+    cases, not that of matches.
+    """
+    hg, ag = F.col("home_goals"), F.col("away_goals")
+    counts = [f"{side}_{kind}" for side in ("home", "away") for kind in ("wins", "non_wins")]
+    # The smallest goals with the same outcome in every market.
+    most = 3
+    shown = {"home_goals": F.least(hg, F.when(hg > ag, most).otherwise(most - 1)),
+             "away_goals": F.least(ag, F.when(ag > hg, most).otherwise(most - 1))}
+    cases = (with_counts_before(dated_results(matches)).withColumns(shown)
+             .groupBy(*counts, "home_goals", "away_goals").agg(F.count(F.lit(1)).alias("n")))
+    pairs = F.array(*[F.struct(F.lit(w).alias("win_weight"), F.lit(o).alias("other_weight"))
+                      for w in win_weights for o in other_weights])
+    graded = grade(score(cases.select("*", F.inline(pairs)).withColumns(
+        {f"{side}_units": _units(side, F.col("win_weight"), F.col("other_weight")) for side in ("home", "away")})))
+    names = ["brier_pick", "brier_over15", "brier_over25", "brier_btts"]
+    errors = [(F.sum(F.col("n") * F.pow(F.col(p) - F.col(hit).cast("double"), 2)) / F.sum("n")).alias(name)
+              for name, (_, p, hit) in zip(names, GRADED_MARKETS)]
+    mean = sum((F.col(c) for c in names), F.lit(0.0)) / len(names)
+    # One row per pair of weights.
+    best = Window.orderBy(F.round("brier", 9), "win_weight", "other_weight")
+    return (graded.groupBy("win_weight", "other_weight").agg(F.sum("n").alias("n"), *errors)
+            .withColumn("brier", mean).withColumn("rank", F.row_number().over(best)))
+
+
 def calibrate_markets(history: DataFrame, predictions: DataFrame, bins: int = 20) -> DataFrame:
     """Map stated probabilities to observed hit rates and apply it to predictions.
 

@@ -39,16 +39,18 @@ def parse_scores(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"home_goals": home, "away_goals": away})
 
 
-def load_fixtures(fixtures: DataFrame) -> DataFrame:
+def load_fixtures(fixtures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per league-file row; repeats and duplicate paths kept.
 
+    keep names further columns to hand on.
+
     A row is played exactly when its score parses: status and date play no
     part, so a live match with a score is played and a 'Final' without one is
     not.
     """
     typed = parse_scores(type_matches(tag_league(fixtures)))
     typed = typed.withColumn("played", F.col("home_goals").isNotNull())
-    return typed.select(*MATCH_COLUMNS)
+    return typed.select(*MATCH_COLUMNS, *keep)
 
 
 def split_played(matches: DataFrame) -> DataFrame:

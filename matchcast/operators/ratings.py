@@ -33,7 +33,8 @@ def _counts(appearances: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("appearances"))
 
 
-def _finish(df: DataFrame) -> DataFrame:
+def rated(df: DataFrame) -> DataFrame:
+    """Add the rating of counted wins and non_wins, in units and as a mean of goals."""
     units = _units(F.col("wins"), F.col("non_wins"))
     return df.withColumns({"units": units, "strength": units / F.lit(100.0)})
 
@@ -44,7 +45,7 @@ def team_strength(appearances: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
     Teams with only pending rows get the base rating. Repeated rows count
     every time; names are compared byte for byte.
     """
-    return _finish(_counts(appearances, [*by, "team"]))
+    return rated(_counts(appearances, [*by, "team"]))
 
 
 def cumulative_strength(appearances: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def cumulative_strength(appearances: DataFrame) -> DataFrame:
         "source_file", "team", "appearances",
         F.sum("wins").over(upto).alias("wins"),
         F.sum("non_wins").over(upto).alias("non_wins"))
-    return _finish(running)
+    return rated(running)
 
 
 def attach_units(matches: DataFrame, ratings: DataFrame, by: tuple[str, ...] = (),

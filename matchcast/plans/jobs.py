@@ -15,8 +15,8 @@ from matchcast.functions.labels import (score_text, tier, verdict_hit, verdict_l
                                        verdict_percent)
 from matchcast.functions.poisson import MARKETS, with_markets
 from matchcast.operators import matches as M
-from matchcast.operators import (backtest, cleaning, fitting, graph, model, profiling, ratings, runs,
-                                 reports, sketches, snapshots)
+from matchcast.operators import (backtest, cleaning, fitting, graph, model, names, postponed, profiling, ratings,
+                                 reports, runs, sketches, snapshots, standings)
 from matchcast.plans import predictions as P
 from matchcast.session import scratch_path
 from matchcast.sources import feeds, league_files
@@ -392,6 +392,26 @@ def team_form_report(spark, data_dir, as_of=None):
                       *[f"away_{c}" for c in cols])
 
 
+def _postponed(fixtures):
+    return postponed.postponed_matches(M.load_fixtures(fixtures.withColumn("matchday_text", F.col("matchday")), keep=("matchday_text",)))
+
+
+def postponed_matches(spark, data_dir):
+    """Postponed matches with the later row of the same file that lists them again."""
+    return _postponed(read_fixtures(spark, data_dir))
+
+
+def projected_standings(spark, data_dir):
+    """Each league's table with the points expected from the matches still to play."""
+    fixtures = read_fixtures(spark, data_dir)
+    m = M.load_fixtures(fixtures)
+    rows = M.load_fixtures(standings.listed_once(M.tag_league(fixtures)))
+    relisted = _postponed(fixtures).where(F.col("new_row_no").isNotNull()).select(*KEY)
+    open_ = rows.where(~F.col("played") & ~F.col("status").eqNullSafe(standings.CANCELLED)).join(relisted, KEY, "left_anti")
+    teams = M.team_appearances(rows, keep=("league",)).select("league", "team").distinct()
+    return standings.projected_standings(rows.where("played"), P.rate(m, rows=open_), teams)
+
+
 # ---------------------------------------------------------------- profiling
 
 def list_leagues(spark, data_dir):
@@ -429,6 +449,17 @@ def shared_team_names(spark, data_dir):
         "team", "leagues", "n_leagues", "n_files", "appearances")
 
 
+def unify_team_names(spark, data_dir, out_dir=None):
+    """Clubs stored under several spellings, with their rating under one name.
+
+    The match table with clean names is stored in out_dir.
+    """
+    fixtures = read_fixtures(spark, data_dir)
+    changed = names.name_map(fixtures).checkpoint()
+    names.with_clean_names(fixtures, changed).write.mode("overwrite").parquet(out_dir or scratch_path(spark, "clean-names"))
+    return names.merged_ratings(M.team_appearances(M.load_fixtures(fixtures)))
+
+
 def team_records(spark, data_dir):
     """Per league and team: played, wins, draws, losses and goals."""
     apps = M.team_appearances(_matches(spark, data_dir), keep=("league",))
@@ -474,6 +505,11 @@ def point_in_time_grades(spark, data_dir):
         "p_over25", "p_btts", "hit_pick", "hit_over15", "hit_over25", "hit_btts")
 
 
+def tune_rating_weights(spark, data_dir, win_weights=(10, 20, 30, 40), other_weights=(0, 5, 10)):
+    """How well the rating would predict with other weights for wins and other results."""
+    return backtest.tune_weights(_matches(spark, data_dir), win_weights, other_weights)
+
+
 def calibrate_market_probabilities(spark, data_dir):
     """Pending probabilities mapped to the hit rates observed at that level."""
     m = _matches(spark, data_dir)
@@ -680,3 +716,8 @@ def changed_leagues(spark, data_dir):
 def drop_audit(spark, data_dir):
     """One row per delivered snapshot: log entries, rows, late and superseded."""
     return snapshots.drop_audit(read_drops(spark, data_dir), read_drop_rows(spark, data_dir))
+
+
+def revised_results(spark, data_dir):
+    """Scores that a later snapshot of a league file changed or withdrew."""
+    return snapshots.revised_results(read_fixtures(spark, data_dir), read_drops(spark, data_dir), read_drop_rows(spark, data_dir))
