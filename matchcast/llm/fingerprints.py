@@ -140,9 +140,16 @@ def likeness(a: str, b: str) -> float:
     return float(np.clip(score, 0, 1).max(axis=1).mean())
 
 
-def add_fingerprint(docs: DataFrame, rarity: np.ndarray, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of a text column. Null and empty texts have an empty one."""
-    kept = docs.columns
+def add_fingerprint(docs: DataFrame, rarity: np.ndarray, text: str = "text", name: str = "fingerprint",
+                    like: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Add the fingerprint of a text column. Null and empty texts have an empty one.
+
+    like adds how alike two columns of fingerprints are, by name; the new one may be
+    among them, and all is done in one pass. Earlier columns of the added names are
+    replaced.
+    """
+    like = like or {}
+    kept = [c for c in docs.columns if c != name and c not in like]
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -152,10 +159,15 @@ def add_fingerprint(docs: DataFrame, rarity: np.ndarray, text: str = "text", nam
                 found, owner = features(data, offsets, rarity)
                 ends = np.searchsorted(owner, np.arange(len(part) + 1))
                 prints = [encode_filters(found[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(prints, pa.string())],
-                                                 names=[*kept, name])
-
-    return docs.select("*", F.col(text).cast("string").alias("_text")).mapInArrow(run, docs.schema.add(name, "string"))
+                by_name = dict(zip([*kept, name], [*part.columns[:-1], pa.array(prints, pa.string())]))
+                pairs = [zip(by_name[a].to_pylist(), by_name[b].to_pylist()) for a, b in like.values()]
+                alike = [pa.array([likeness(a or "", b or "") for a, b in pair], pa.float64()) for pair in pairs]
+                yield pa.RecordBatch.from_arrays([*by_name.values(), *alike], names=[*by_name, *like])
+
+    schema = docs.select(*kept).schema.add(name, "string")
+    for added in like:
+        schema = schema.add(added, "double")
+    return docs.select(*kept, F.col(text).cast("string").alias("_text")).mapInArrow(run, schema)
 
 
 def likeness_of(a: Column | str, b: Column | str) -> Column:

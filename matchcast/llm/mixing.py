@@ -88,6 +88,7 @@ def plan_mix(counts: DataFrame, entropy_share: float | None = None, max_repeats:
         raise ValueError("give either entropy_share or max_repeats")
     if max_repeats is not None and max_repeats < 1:
         raise ValueError("max_repeats must be at least 1")
+    counts = counts.select(ROW, "source", "n_tokens")
     tokens = (counts.groupBy("source").agg(F.sum(F.coalesce("n_tokens", F.lit(0))).alias("tokens"))
               .checkpoint())
     live = tokens.where(F.col("tokens") > 0)
@@ -128,9 +129,12 @@ def apply_mix(rows: DataFrame, plan: MixPlan, seed: int = 17) -> DataFrame:
     """Repeat every row as often as the plan shows it.
 
     rows: _row, source and any other columns, from the table that was planned.
-    Adds epoch (from 1) and mix_order; reading by epoch, then mix_order visits
-    the blocks of all sources in the planned order.
+    Adds epoch (from 1) and mix_order, in place of earlier columns of these names;
+    reading by epoch, then mix_order visits the blocks of all sources in the planned
+    order.
     """
+    kept = [c for c in rows.columns if c not in ("epoch", "mix_order")]
+    rows = rows.select(F.struct(*kept).alias("_rest"), ROW, "source")
     own = plan.table.select(F.col("source").alias("_source"), "n_blocks", "passes", "ends_at")
     if plan.n_sources <= BROADCAST_SOURCES:
         own = F.broadcast(own)
@@ -142,4 +146,4 @@ def apply_mix(rows: DataFrame, plan: MixPlan, seed: int = 17) -> DataFrame:
             .withColumn("_shown", shown).where(F.col("_shown") > 0)
             .withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_shown"))))
             .withColumn("mix_order", _order(seed, F.col("epoch"), F.col("_block")))
-            .drop("_source", "n_blocks", "passes", "ends_at", "_block", "_shown"))
+            .select("_rest.*", "epoch", "mix_order"))

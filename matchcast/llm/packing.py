@@ -15,7 +15,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.llm.tokens import END_OF_TEXT_ID, encoder, vocabulary_path
@@ -176,13 +176,21 @@ def _pack_groups(pieces: DataFrame, capacity: int, level: int) -> DataFrame:
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Assign every piece a sequence_id and an offset in it.
 
-    pieces: length (1 to capacity) and any other columns. Sequences are gapless
-    from offset 0 and never exceed the capacity. No pieces give no rows.
+    pieces: length (1 to capacity) and any other columns; earlier ones named
+    sequence_id or offset are replaced. Sequences are gapless from offset 0 and never
+    exceed the capacity. Neighbouring pieces are packed together, so an order of the
+    input also holds for the sequences, roughly. No pieces give no rows.
     """
     rows = pieces.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
     n_groups = max(1, -(-rows.count() // group_pieces))
     level, done = 0, []
-    rows = rows.withColumn("_group", F.pmod(F.xxhash64("_at"), F.lit(n_groups))).drop("_at")
+    # A row's place is its number within its partition, behind all earlier partitions.
+    part, within = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = (rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+              .select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first")))
+    rows = (rows.withColumn("_part", part).join(F.broadcast(firsts), "_part")
+            .withColumn("_group", F.floor((F.col("_first") + within) / group_pieces)).drop("_at", "_part", "_first"))
     while True:
         packed = _pack_groups(rows, capacity, level).checkpoint()
         if n_groups == 1:

@@ -311,14 +311,15 @@ def removal_report(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
         report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def remove_passages(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
+def remove_passages(docs: DataFrame, least: int = LEAST_BYTES, made: list[str] | None = None) -> DataFrame:
     """The documents without their repeated passages; all other columns stay.
 
     docs: text and any columns. Characters that a span covers
-    only in part are kept, so that the result is text. Null texts stay null.
+    only in part are kept, so that the result is text. Null texts stay null. made
+    takes note of the stored rows that the result reads.
     """
     names = docs.columns
-    rows = store_documents(docs)
+    rows = store_documents(docs, made)
     at = docs.columns.index("text")
     last = len(docs.columns)
 

@@ -106,9 +106,12 @@ def encoder(path: str) -> WordEncoder:
 
 def with_token_count(docs: DataFrame, text: str = "text", count: str = "n_tokens",
                      vocabulary: str | None = None) -> DataFrame:
-    """Replace the text column by the number of its tokens (0 for null and empty texts)."""
+    """Replace the text column by the number of its tokens (0 for null and empty texts).
+
+    An earlier column of the count's name is replaced too.
+    """
     path = vocabulary_path(vocabulary)
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if c not in (text, count)]
     schema = docs.select(*kept).schema.add(count, "long")
 
     def run(batches: Iterator) -> Iterator:

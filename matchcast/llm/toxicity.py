@@ -3,13 +3,16 @@
 One model learns from labelled toxic documents, one from ordinary ones. Their
 expressions are runs of five bytes, counted once per document and once per
 distinct text, so that copies don't lend weight. Each count is discounted, and
-what that frees is dealt out by a backoff distribution that both models share:
-it counts every expression once, however frequent it is. So an expression that
-is rare in both classes hardly tells them apart.
+what that frees is dealt out by a backoff distribution that both models share. It
+follows Kneser and Ney: the last four bytes of an expression count as often as
+different bytes stand before them, over both classes. Both models give the same
+weight to it, so an expression that neither has seen tells nothing, and a rare one
+tells little if its ending is common.
 
-A text's evidence is the difference of the two log-likelihoods per expression.
-The cut between toxic and ordinary is set on labelled documents that neither
-model has counted.
+A text's evidence is the difference of the two log-likelihoods per expression, with
+some unseen expressions added, so that a few accidents in a short text don't decide.
+The cut between toxic and ordinary is set on labelled documents that neither model
+has counted. It is always above 0, the evidence of a text in an unknown language.
 
 All counts are made by Spark over all labelled rows and kept by full expression,
 however many there are. Up to BROADCAST_RUNS of them are sent to every executor
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.llm.hashing import mix
@@ -31,6 +34,10 @@ from matchcast.llm.rows import ROW, store_rows
 from matchcast.llm.streams import slices, text_buffers
 
 ORDER, DISCOUNT = 5, 0.25
+# Unseen expressions that every text is taken to have besides its own.
+PADDING = 400
+# An ordinary document called toxic is as bad as this many toxic ones that are missed.
+FALSE_ALARM = 10
 FOLDS, HELD_OUT_FOLD, CALIBRATION_FOLD = 5, 0, 4
 # Evidence is counted in this many steps of this width, up and down.
 _STEPS, _STEP = 8192, 0.0005
@@ -64,10 +71,10 @@ class RunTable:
 
     _EMPTY = np.uint64(2**64 - 1)
 
-    def __init__(self, runs: np.ndarray, values: np.ndarray, unseen: float):
+    def __init__(self, runs: np.ndarray, values: np.ndarray):
         self._bits = max(4, (2 * len(runs)).bit_length())
         self._keys = np.full(1 << self._bits, self._EMPTY)
-        self._values = np.full(1 << self._bits, unseen, dtype=np.float32)
+        self._values = np.zeros(1 << self._bits, dtype=np.float32)
         slot = self._slot(runs)
         while len(runs):
             free = np.flatnonzero(self._keys[slot] == self._EMPTY)
@@ -83,7 +90,7 @@ class RunTable:
         return (slot + 1) & (len(self._keys) - 1)
 
     def find(self, runs: np.ndarray) -> np.ndarray:
-        """The value of each run, or that of unseen ones."""
+        """The value of each run, 0 for unseen ones."""
         slot = self._slot(runs)
         key = self._keys[slot]
         left = np.flatnonzero((key != runs) & (key != self._EMPTY))
@@ -122,13 +129,12 @@ def _runs_by_row(batches: Iterator) -> Iterator:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood difference of every counted expression and of unseen ones, and the cut with its steepness.
+    """Log-likelihood difference of every counted expression, and the cut with its steepness.
 
     ratios has run and ratio; table holds the same if there are few enough.
     """
 
     ratios: DataFrame
-    unseen: float
     table: RunTable | None
     cut: float = 0.0
     slope: float = 1.0
@@ -140,28 +146,32 @@ def _model(counts: DataFrame) -> ToxicityModel:
     *sums, n = counts.agg(F.sum("toxic"), F.sum("ordinary"), F.count_if(F.col("toxic") > 0),
                           F.count_if(F.col("ordinary") > 0), F.count(F.lit(1))).first()
     total, types = [max(x or 0, 1) for x in sums[:2]], sums[2:]
-    backoff = [max(DISCOUNT * t, 1) / all_ / max(n, 1) for t, all_ in zip(types, total)]
-    toxic, ordinary = (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total[i] + backoff[i]
+    freed = max(sum(DISCOUNT * t / all_ for t, all_ in zip(types, total)) / 2, 1e-9)
+    # An ending has 256 different bytes before it at most, so these groups are small.
+    ending = Window.partitionBy(F.col("run").bitwiseAND((1 << 8 * (ORDER - 1)) - 1))
+    backoff = freed * F.count(F.lit(1)).over(ending) / max(n, 1)
+    toxic, ordinary = (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total[i] + F.col("backoff")
                        for i, c in enumerate(("toxic", "ordinary")))
-    ratios, unseen = counts.select("run", F.log(toxic / ordinary).alias("ratio")), float(np.log(backoff[0] / backoff[1]))
+    ratios = counts.withColumn("backoff", backoff).select("run", F.log(toxic / ordinary).alias("ratio"))
     if n > BROADCAST_RUNS:
-        return ToxicityModel(ratios, unseen, None)
+        return ToxicityModel(ratios.checkpoint(), None)
     found = ratios.select("run", F.col("ratio").cast("float")).toArrow()
-    return ToxicityModel(ratios, unseen, RunTable(found.column(0).to_numpy().astype(np.uint64), found.column(1).to_numpy(), unseen))
+    return ToxicityModel(ratios, RunTable(found.column(0).to_numpy().astype(np.uint64), found.column(1).to_numpy()))
 
 
 def _best_cut(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
-    """The cut with the fewest errors on counted evidence, the highest of equals, and a slope.
+    """The cut above 0 with the least harm on counted evidence, the highest of equals, and a slope.
 
     The slope gives the average ordinary document a probability of one in ten.
     """
     order = np.argsort(x)
-    x, toxic, ordinary = x[order], toxic[order], ordinary[order]
+    x, toxic, ordinary = x[order], toxic[order], FALSE_ALARM * ordinary[order]
     errors = np.concatenate([[0], np.cumsum(toxic)]) + ordinary.sum() - np.concatenate([[0], np.cumsum(ordinary)])
     at = len(x) - int(np.argmin(errors[::-1]))
     edges = np.concatenate([[x[0] - _STEP], (x[1:] + x[:-1]) / 2, [x[-1] + _STEP]])
     usual = float((x * ordinary).sum() / max(ordinary.sum(), 1))
-    return float(edges[at]), float(np.log(9) / max(edges[at] - usual, _STEP))
+    cut = max(float(edges[at]), _STEP)
+    return cut, float(np.log(9) / max(cut - usual, _STEP))
 
 
 def _evidence(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
@@ -180,7 +190,7 @@ def _evidence(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
             for part in slices(batch, len(kept)):
                 packed, owner = _grams(*text_buffers(part.column(len(kept))))
                 found = (np.bincount(owner, shared.value.find(packed), len(part))
-                         / np.maximum(np.bincount(owner, minlength=len(part)), 1))
+                         / (np.bincount(owner, minlength=len(part)) + PADDING))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found)], names=[*kept, name])
 
     return docs.mapInArrow(run, docs.select(*kept).schema.add(name, "double"))
@@ -190,9 +200,9 @@ def _joined_evidence(docs: DataFrame, model: ToxicityModel, name: str) -> DataFr
     """The evidence of _doc and text, by joining each text's expressions to the model."""
     rows = store_rows(docs)
     seen = (rows.select(ROW, "text").mapInArrow(_runs_by_row, f"{ROW} long, run long, n long").join(model.ratios, "run")
-            .groupBy(ROW).agg(F.sum(F.col("n") * (F.col("ratio") - model.unseen)).alias("_sum")))
-    n = F.octet_length("text") - (ORDER - 1)
-    found = F.when(n > 0, F.coalesce("_sum", F.lit(0.0)) / n + model.unseen).otherwise(0.0)
+            .groupBy(ROW).agg(F.sum(F.col("n") * F.col("ratio")).alias("_sum")))
+    n = F.greatest(F.octet_length("text") - (ORDER - 1), F.lit(0))
+    found = F.coalesce(F.col("_sum") / (n + PADDING), F.lit(0.0))
     return rows.join(seen, ROW, "left").select("_doc.*", found.alias(name))
 
 
@@ -230,8 +240,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add score, the probability (0 to 1) that a text is toxic.
 
-    docs: text as its last column, which is replaced; other columns stay. Null
-    texts count as empty, and texts without evidence count as evidence 0.
+    docs: text as its last column, which is replaced; other columns stay, but for
+    an earlier score. Null texts count as empty, and texts without evidence count as
+    evidence 0.
     """
     steep = F.least(F.greatest(model.slope * (F.col("score") - model.cut), F.lit(-30.0)), F.lit(30.0))
-    return _evidence(docs, model, "score").withColumn("score", 1 / (1 + F.exp(-steep)))
+    return _evidence(docs.select(*[c for c in docs.columns[:-1] if c != "score"], docs.columns[-1]), model, "score").withColumn("score", 1 / (1 + F.exp(-steep)))

@@ -19,6 +19,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.llm.rows import store_rows
+
 END_OF_RECORD = "\r\n\r\n"
 EMPTY_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -36,14 +38,14 @@ def _header(name: str, value: Column) -> Column:
 def archive_records(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """One WARC record per page as text, in column `value`.
 
-    pages: page_id, url and html, a stored table; null html is empty. Of pages
+    pages: page_id, url and html; null html is empty. Of pages
     with equal payloads of LEAST_SHARED_BYTES or more, the one with the smallest
     page_id (null first) becomes a response and the others revisits that name
     it; rows that repeat a page_id are told apart by their place in the table.
     """
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("_html"),
-                        F.monotonically_increasing_id().alias("_row")).withColumns({
-                            "_bytes": F.octet_length("_html"), "_digest": F.sha2(F.col("_html").cast("binary"), 256)})
+    # The rows are read twice, so their numbers are stored with them.
+    rows = store_rows(pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("_html"))).withColumns({
+        "_bytes": F.octet_length("_html"), "_digest": F.sha2(F.col("_html").cast("binary"), 256)})
     first = (rows.where(F.col("_bytes") >= LEAST_SHARED_BYTES).groupBy("_digest")
              .agg(F.min(F.struct("page_id", "_row")).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1"))
     joined = rows.join(first, "_digest", "left")
