@@ -12,22 +12,27 @@ from pyspark.sql import functions as F
 
 from matchcast.llm import mixing, packing, passages, tokens, toxicity
 from matchcast.llm.near_duplicates import near_duplicates
-from matchcast.llm.rows import ROW, store_documents, without_rows
+from matchcast.llm.rows import ROW, discard, store_documents, without_rows
 from matchcast.session import scratch_path
 
+# Working copies that the latest stage's result reads. Once that is stored, the next stage removes them.
+_copies: list[str] = []
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score under 0.5 for toxicity."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    discard(spark, _copies)
     model = toxicity.train(docs, labels)
-    rows = store_documents(docs)
+    rows = store_documents(docs, _copies)
     toxic = toxicity.score(rows.select(ROW, "text"), model).where("score >= 0.5")
     return without_rows(rows, toxic).select("_doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares most of its five-word shingles."""
-    rows = store_documents(docs)
+    discard(spark, _copies)
+    rows = store_documents(docs, _copies)
     # Row numbers stand in for ids, so that null and repeated ids are judged by their texts alone.
     found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
     return without_rows(rows, found.where(~F.col("kept")).select(F.col("doc_id").alias(ROW))).select("_doc.*")
@@ -35,15 +40,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of 200 bytes or more that occur more than once."""
-    return passages.remove_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    discard(spark, _copies)
+    return passages.remove_passages(docs, made=_copies).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document once, and those of small sources up to twice."""
+    """Every document once, and those of small sources up to twice, stored in the order of the mix."""
+    discard(spark, _copies)
     # The mix deals documents into blocks by number, which equal documents may share.
     rows = docs.select(F.struct("*").alias("_doc"), "source", "text").withColumn(ROW, F.xxhash64("_doc"))
     counts = tokens.with_token_count(rows.select(ROW, "source", "text")).checkpoint()
-    return mixing.apply_mix(rows.drop("text"), mixing.plan_mix(counts, max_repeats=2)).select("_doc.*")
+    mixed = mixing.apply_mix(rows.drop("text"), mixing.plan_mix(counts, max_repeats=2))
+    order = ["epoch", "mix_order", ROW]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("_doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
