@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchcast.functions.labels import tier
 from matchcast.operators.matches import team_appearances
 from matchcast.operators.ratings import BASE_UNITS, OTHER_UNITS, WIN_UNITS
+from matchcast.operators.reports import PICK_MARKETS, TOP_K, ranked
 from matchcast.plans.predictions import grade, score
 
 # Graded markets: name, stated probability and the hit flag it is judged by.
@@ -90,6 +91,23 @@ def point_in_time_grades(matches: DataFrame) -> DataFrame:
     return grade(score(rated))
 
 
+def top_picks_record(graded: DataFrame, k: int = TOP_K) -> DataFrame:
+    """How often the k best picks of every match day came true, by market, with running totals.
+
+    graded: the result of point_in_time_grades. Rows are ranked as the report of top
+    picks ranks them: by the chance of home or draw in the first market, although the
+    pick may be the other side, and by the market's own probability elsewhere.
+    """
+    rows = F.array(*[F.struct(F.lit(m).alias("market"), F.col(p).alias("p"), F.col(stated).alias("stated"), F.col(hit).alias("hit"))
+                     for (m, p), (_, stated, hit) in zip(PICK_MARKETS, GRADED_MARKETS)])
+    best = ranked(graded.select("match_date", "source_file", "row_no", F.inline(rows)), ["match_date", "market"], k)
+    days = best.groupBy("match_date", "market").agg(
+        F.count(F.lit(1)).alias("picks"), F.count_if("hit").alias("hits"), F.avg("stated").alias("mean_p"))
+    # One row per match day.
+    so_far = Window.partitionBy("market").orderBy("match_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumns({"total_picks": F.sum("picks").over(so_far), "total_hits": F.sum("hits").over(so_far)})
+
+
 def tune_weights(matches: DataFrame, win_weights: list[int], other_weights: list[int]) -> DataFrame:
     """Brier scores of the point-in-time backtest for every pair of rating weights, in hundredths.
 

@@ -56,7 +56,8 @@ def _unpivot_markets(rows: DataFrame, keep: list[str]) -> DataFrame:
     return rows.select(*keep, F.inline(markets))
 
 
-def _ranked(rows: DataFrame, partition: list[str], k: int) -> DataFrame:
+def ranked(rows: DataFrame, partition: list[str], k: int) -> DataFrame:
+    """The k rows with the highest p of every partition, ties in load order."""
     order = Window.partitionBy(*partition).orderBy(
         F.round(F.col("p"), RANK_DECIMALS).desc(), F.col("source_file"), F.col("row_no"))
     return (rows.withColumn("rank", F.row_number().over(order))
@@ -72,14 +73,14 @@ def slate_picks(slate: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k best rows of one slate's predictions in each of the four markets."""
     keep = ["source_file", "row_no", "date", "time", "match_date", "league", "home_team",
             "away_team", "match", "pick", "p_1x", "p_x2"]
-    return _ranked(_unpivot_markets(slate, keep), ["market"], k)
+    return ranked(_unpivot_markets(slate, keep), ["market"], k)
 
 
 def top_picks_by_date(predictions: DataFrame, as_of=None, k: int = TOP_K) -> DataFrame:
     """For every match date from as_of on, the k best rows of each market."""
     upcoming = predictions.where(F.col("match_date") >= as_date(as_of))
     rows = _unpivot_markets(upcoming, ["match_date", "source_file", "row_no"])
-    return _ranked(rows, ["match_date", "market"], k)
+    return ranked(rows, ["match_date", "market"], k)
 
 
 def pick_cards(picks: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from matchcast.functions.labels import (score_text, tier, verdict_hit, verdict_l
 from matchcast.functions.poisson import MARKETS, with_markets
 from matchcast.operators import matches as M
 from matchcast.operators import (backtest, cleaning, fitting, graph, model, names, postponed, profiling, ratings,
-                                 reports, runs, sketches, snapshots, standings)
+                                 reports, rest, runs, sketches, snapshots, standings)
 from matchcast.plans import predictions as P
 from matchcast.session import scratch_path
 from matchcast.sources import feeds, league_files
@@ -392,8 +392,13 @@ def team_form_report(spark, data_dir, as_of=None):
                       *[f"away_{c}" for c in cols])
 
 
+def _with_text(fixtures):
+    """Typed rows that also hold the matchday as stored."""
+    return M.load_fixtures(fixtures.withColumn("matchday_text", F.col("matchday")), keep=("matchday_text",))
+
+
 def _postponed(fixtures):
-    return postponed.postponed_matches(M.load_fixtures(fixtures.withColumn("matchday_text", F.col("matchday")), keep=("matchday_text",)))
+    return postponed.postponed_matches(_with_text(fixtures))
 
 
 def postponed_matches(spark, data_dir):
@@ -412,6 +417,24 @@ def projected_standings(spark, data_dir):
     return standings.projected_standings(rows.where("played"), P.rate(m, rows=open_), teams)
 
 
+def match_rest(spark, data_dir):
+    """Rest days and recent load of both teams before every pending match."""
+    return rest.match_rest(_matches(spark, data_dir))
+
+
+def clean_match_table(spark, data_dir, out_dir=None):
+    """The match table without copied files, repeated lines, postponed listings and mixed-up names.
+
+    The table is stored in out_dir and read from there.
+    """
+    fixtures = read_fixtures(spark, data_dir)
+    relisted = _postponed(fixtures).where(F.col("new_row_no").isNotNull()).select(*KEY)
+    rows = names.without_copies(_with_text(fixtures)).join(relisted, KEY, "left_anti")
+    clean = names.with_countries(names.with_clean_names(rows, names.name_map(fixtures).checkpoint()))
+    columns = ["source_file", "row_no", "league", "country", *M.MATCH_COLUMNS[3:]]
+    return _stored(clean.select(*columns), out_dir or scratch_path(spark, "clean-matches"))
+
+
 # ---------------------------------------------------------------- profiling
 
 def list_leagues(spark, data_dir):
@@ -505,6 +528,11 @@ def point_in_time_grades(spark, data_dir):
         "p_over25", "p_btts", "hit_pick", "hit_over15", "hit_over25", "hit_btts")
 
 
+def top_picks_record(spark, data_dir):
+    """How often the top picks of every past match day came true, by market."""
+    return backtest.top_picks_record(backtest.point_in_time_grades(_matches(spark, data_dir)))
+
+
 def tune_rating_weights(spark, data_dir, win_weights=(10, 20, 30, 40), other_weights=(0, 5, 10)):
     """How well the rating would predict with other weights for wins and other results."""
     return backtest.tune_weights(_matches(spark, data_dir), win_weights, other_weights)
@@ -721,3 +749,12 @@ def drop_audit(spark, data_dir):
 def revised_results(spark, data_dir):
     """Scores that a later snapshot of a league file changed or withdrew."""
     return snapshots.revised_results(read_fixtures(spark, data_dir), read_drops(spark, data_dir), read_drop_rows(spark, data_dir))
+
+
+def reconcile_scores(spark, data_dir):
+    """Matches whose score differs between the stored file, its newest snapshot and its cleaned feed."""
+    fresh = cleaning.clean_feeds(read_feed_lines(spark, data_dir), read_feed_names(spark, data_dir))
+    return snapshots.reconciled_scores({
+        "stored": read_fixtures(spark, data_dir),
+        "snapshot": snapshots.latest_league_snapshots(read_drops(spark, data_dir), read_drop_rows(spark, data_dir)),
+        "feed": cleaning.as_league_rows(fresh)})

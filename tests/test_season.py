@@ -101,3 +101,66 @@ def test_tuned_weights_equal_the_graded_backtest(spark, small):
                          ("over25", "p_over25", "hit_over25"), ("btts", "p_btts", "hit_btts")):
         want = sum((r[p] - r[hit]) ** 2 for r in graded) / len(graded)
         assert usual[f"brier_{name}"] == pytest.approx(want, rel=1e-9)
+
+
+def test_rest_and_load_equal_a_plain_search(spark, small):
+    from datetime import timedelta
+    rows = load_fixtures(read_fixtures(spark, small)).collect()
+    held = [r for r in rows if r["match_date"] and (r["played"] or r["status"] not in ("Aplazado", "Cancelado"))]
+    days = {}
+    for r in held:
+        for team in (r["home_team"], r["away_team"]):
+            days.setdefault(team, set()).add(r["match_date"])
+
+    def known(team, day):
+        before = [d for d in days[team] if d < day]
+        return (day - max(before)).days if before else None, sum(d >= day - timedelta(14) for d in before)
+
+    want = {}
+    for r in held:
+        if not r["played"]:
+            (hr, hl), (ar, al) = (known(r[t], r["match_date"]) for t in ("home_team", "away_team"))
+            want[(r["source_file"], r["row_no"])] = (hr, ar, hl, al)
+    got = {(r["source_file"], r["row_no"]): tuple(r)[6:] for r in jobs.match_rest(spark, small).collect()}
+    assert got == want
+
+
+def test_record_of_top_picks_equals_plain_ranking(spark, small):
+    graded = backtest.point_in_time_grades(load_fixtures(read_fixtures(spark, small))).collect()
+    got = {(r["match_date"], r["market"]): r for r in jobs.top_picks_record(spark, small).collect()}
+    total = {}
+    for day in sorted({r["match_date"] for r in graded}):
+        for market, p, hit in (("1X", "p_1x", "hit_pick"), ("over15", "p_over15", "hit_over15"), ("btts", "p_btts", "hit_btts")):
+            best = sorted((r for r in graded if r["match_date"] == day),
+                          key=lambda r: (-round(r[p], 9), r["source_file"].encode(), r["row_no"]))[:4]
+            found = got[(day, market)]
+            hits = sum(r[hit] for r in best)
+            total[market] = tuple(a + b for a, b in zip(total.get(market, (0, 0)), (len(best), hits)))
+            assert (found["picks"], found["hits"], found["total_picks"], found["total_hits"]) == (len(best), hits, *total[market])
+
+
+def test_clean_match_table_worked_by_hand(spark, scratch):
+    rows = [("Liga_ES.csv", 1, "1", "01/01/2026", None, "Racing ", "B", "2-0", None),
+            ("Liga_ES.csv", 2, "1", "01/01/2026", None, "Racing ", "B", "2-0", None),     # repeated line
+            ("Liga_ES.csv", 3, "2", "05/01/2026", None, "B", "Racing", None, "Aplazado"),  # listed again below
+            ("Liga_ES.csv", 4, "2", "09/01/2026", None, "B", "Racing", None, None),
+            ("a/Liga_ES.csv", 1, "1", "01/01/2026", None, "Racing", "B", None, None),      # copy with fewer results
+            ("Liga_AR.csv", 1, "1", "01/01/2026", None, "Racing", "C", None, None),
+            ("Copa.csv", 1, "1", "01/01/2026", None, "Racing", "B", None, None)]
+    got = {(r["source_file"], r["row_no"]): (r["country"], r["home_team"], r["away_team"])
+           for r in jobs.clean_match_table(spark, _stored(spark, scratch, rows)).collect()}
+    assert got == {("Liga_ES.csv", 1): ("ES", "Racing (ES)", "B"), ("Liga_ES.csv", 4): ("ES", "B", "Racing (ES)"),
+                   ("Liga_AR.csv", 1): ("AR", "Racing (AR)", "C"), ("Copa.csv", 1): (None, "Racing", "B")}
+
+
+def test_scores_are_reconciled_between_sources(spark):
+    from matchcast.operators.snapshots import reconciled_scores
+
+    def rows(*found):
+        return fixtures(spark, [(f, i, "1", None, None, h, a, score, None) for i, (f, h, a, score) in enumerate(found)])
+
+    sources = {"stored": rows(("A.csv", "X", "Y", "1-0"), ("A.csv", "X ", "Z", "2:1"), ("A.csv", "Y", "Z", "0-0"), ("B.csv", "X", "Y", None)),
+               "snapshot": rows(("A.csv", "X", "Y", "1 - 0"), ("A.csv", "X", "Z", "2-2"), ("A.csv", "Y", "Z", None)),
+               "feed": rows(("B.csv", "X", "Y", "3-0"), ("A.csv", None, "Y", "3-0"))}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in reconciled_scores(sources).collect()}
+    assert got == {("A.csv", "X", "Z"): (["2-1"], ["2-2"], None, True), ("A.csv", "Y", "Z"): (["0-0"], [], None, False)}
