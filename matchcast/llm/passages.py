@@ -29,6 +29,8 @@ from matchcast.llm.streams import groups, slices, text_buffers
 LEAST_BYTES, ANCHOR_BYTES = 200, 50
 # Text of one suffix array; an anchor with more regions is settled string by string.
 BLOCK_BYTES, ANCHOR_REGIONS = 1 << 18, 2048
+# Bytes beside such an anchor that are compared before its strings are.
+CONTEXT = (8, 64)
 # Rows that may be sent to every executor; more are joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 _SPAN = "_row long, start long, size long"
@@ -210,19 +212,70 @@ def _search(least: int):
     return run
 
 
-def _every_string(least: int):
-    """The hash of every string of the least length in a region."""
+def _anchor_place(hashes: RunHashes, key: int, anchor: int) -> int:
+    """Where a region's anchor stands: at its first occurrence there."""
+    return int(np.argmax(hashes.windows(anchor).view(np.int64) == key))
+
+
+def _contexts(anchor: int):
+    """Hashes of a region's anchor with CONTEXT bytes before it (level 1, 2) and after it (level -1, -2)."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
         for batch in batches:
-            for row, start, text in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
-                found = RunHashes(np.frombuffer(text, dtype=np.uint8)).windows(least).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), pa.array(np.full(len(found), row)), pa.array(np.arange(len(found)) + start)],
-                    names=["string", "_row", "start"])
+            out = []
+            for key, row, start, text in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = RunHashes(np.frombuffer(text, dtype=np.uint8))
+                at = _anchor_place(hashes, key, anchor)
+                for level, size in enumerate(CONTEXT, 1):
+                    for sign, a, b in ((1, at - size, at + anchor), (-1, at, at + anchor + size)):
+                        if a >= 0 and b <= len(text):
+                            out.append((row, start, sign * level, int(hashes.runs(np.array([a]), np.array([b])).view(np.int64)[0])))
+            columns = list(zip(*out)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
+                                             names=["_row", "start", "level", "context"])
     return run
 
 
+def _possible_strings(least: int, anchor: int):
+    """The hash of every string of a region that its shared contexts allow to occur again.
+
+    before and after tell up to which level the context is shared. A string that takes
+    more than that of either side is the only one of its kind.
+    """
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        reach = [*(size - 1 for size in CONTEXT), 1 << 40]
+        for batch in batches:
+            for key, row, start, text, before, after in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = RunHashes(np.frombuffer(text, dtype=np.uint8))
+                at = _anchor_place(hashes, key, anchor)
+                first = max(0, at - reach[before])
+                last = min(len(text) - least, at, at + anchor + reach[after] - least)
+                begins = np.arange(first, last + 1)
+                found = hashes.runs(begins, begins + least).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), row)), pa.array(begins + start)],
+                                                 names=["string", "_row", "start"])
+    return run
+
+
+def _crowded_spans(regions: DataFrame, least: int, anchor: int) -> DataFrame:
+    """Repeated strings of regions whose anchor has too many of them for one suffix array.
+
+    Regions mostly differ right beside what they share. So the bytes next to the
+    anchor are compared first, at two lengths on either side, and only strings within
+    shared bytes are then counted one by one.
+    """
+    seen = regions.mapInArrow(_contexts(anchor), "_row long, start long, level int, context long").checkpoint()
+    shared = seen.groupBy("level", "context").count().where("count > 1").select("level", "context")
+    most = seen.join(shared, ["level", "context"], "left_semi").groupBy(ROW, "start").agg(
+        F.greatest(F.max("level"), F.lit(0)).alias("before"), F.greatest(-F.min("level"), F.lit(0)).alias("after"))
+    strings = (regions.join(most, [ROW, "start"], "left")
+               .select("anchor", ROW, "start", "text", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("before", "after")])
+               .mapInArrow(_possible_strings(least, anchor), "string long, _row long, start long").checkpoint())
+    often = strings.groupBy("string").count().where("count > 1").select("string")
+    return strings.join(often, "string", "left_semi").select(ROW, "start", F.lit(least).cast("long").alias("size"))
+
+
 def _merge(batches: Iterator) -> Iterator:
     """Union of the spans of each row, which arrive by row and start."""
     import pyarrow as pa
@@ -266,10 +319,7 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, anchor: int = ANCH
     spans = [repeated.where("whole").select(ROW, F.col("start").cast("long"), F.col("size").cast("long")),
              few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(least), _SPAN)]
     if not crowded.isEmpty():
-        strings = (regions.join(crowded, "anchor", "left_semi")
-                   .mapInArrow(_every_string(least), "string long, _row long, start long"))
-        often = strings.groupBy("string").count().where("count > 1").select("string")
-        spans.append(strings.join(often, "string", "left_semi").select(ROW, "start", F.lit(least).cast("long").alias("size")))
+        spans.append(_crowded_spans(regions.join(crowded, "anchor", "left_semi"), least, anchor))
     every = spans[0]
     for more in spans[1:]:
         every = every.unionByName(more)

@@ -29,6 +29,8 @@ def _brute_force(texts, least):
 def _texts():
     passage, other = words(60, 1), words(45, 2)
     texts = [f"{words(20 + k, 10 + k)} {passage} {words(5, 40 + k)}" for k in range(15)]
+    # Neighbours of a passage that differ behind 1 to 90 shared bytes.
+    texts += [f"{words(9, 80 + k)}{words(40, 3)[:k]}{passage[:230]}{words(40, 4)[:90 - k]}{words(9, 200 + k)}" for k in range(1, 90, 8)]
     texts += [f"{other}é{words(30, 60)}", f"é {other}é{words(9, 61)}", "ab" * 300, "x" * 250, words(300, 5), words(300, 5),
               None, "", "short", passage[:199], passage[:200], "ünï" * 90, f"{words(3, 7)} {'ünï' * 80}", None]
     return list(enumerate(texts))
@@ -48,7 +50,7 @@ def test_removed_text_stays_text(spark):
     got = {r["doc_id"]: r for r in P.remove_passages(docs).collect()}
     assert P.remove_passages(docs).columns == docs.columns
     assert got[0]["text"].startswith(words(20, 10)[:60]) and words(60, 1) not in got[0]["text"]
-    assert got[15 + 6]["text"] is None and got[15 + 8]["text"] == "short"
+    assert got[27 + 6]["text"] is None and got[27 + 8]["text"] == "short"
     assert P.remove_passages(documents(spark, [])).count() == 0
 
 
