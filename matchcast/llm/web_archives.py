@@ -35,16 +35,17 @@ def _header(name: str, value: Column) -> Column:
                                F.lit("\r\n")), F.lit(""))
 
 
-def archive_records(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
+def archive_records(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z", made: list[str] | None = None) -> DataFrame:
     """One WARC record per page as text, in column `value`.
 
     pages: page_id, url and html; null html is empty. Of pages
     with equal payloads of LEAST_SHARED_BYTES or more, the one with the smallest
     page_id (null first) becomes a response and the others revisits that name
     it; rows that repeat a page_id are told apart by their place in the table.
+    made takes note of the stored pages that the result reads, for rows.discard.
     """
     # The rows are read twice, so their numbers are stored with them.
-    rows = store_rows(pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("_html"))).withColumns({
+    rows = store_rows(pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("_html")), made).withColumns({
         "_bytes": F.octet_length("_html"), "_digest": F.sha2(F.col("_html").cast("binary"), 256)})
     first = (rows.where(F.col("_bytes") >= LEAST_SHARED_BYTES).groupBy("_digest")
              .agg(F.min(F.struct("page_id", "_row")).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1"))
