@@ -144,27 +144,36 @@ def calibrate_markets(history: DataFrame, predictions: DataFrame, bins: int = 20
     Per market, graded rows are pooled into equal-width probability bins and
     an isotonic (non-decreasing) fit of hit rate on mean stated probability,
     weighted by bin size, is learned with Spark ML; pending rows then get the
-    fitted rate of their stated probability. The fit sees only bin summaries,
-    so its input is at most `bins` rows per market whatever the history size.
+    fitted rate of their stated probability, between two bins in proportion. The
+    fit sees only bin summaries, so its input is at most `bins` rows per market
+    whatever the history size, and all four maps are applied in one pass. Without
+    graded rows there is no map and p_calibrated is null.
     """
     from pyspark.ml.regression import IsotonicRegression
 
-    long = graded_markets(history)
+    long = graded_markets(history).where("p is not null and hit is not null")
     binned = long.withColumn("bin", F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)))
     summary = binned.groupBy("market", "bin").agg(
         F.avg("p").alias("p"), F.avg(F.col("hit").cast("double")).alias("rate"),
-        F.count(F.lit(1)).cast("double").alias("weight"))
+        F.count(F.lit(1)).cast("double").alias("weight")).checkpoint()
+    fitted = {r["market"] for r in summary.select("market").distinct().collect()}
 
     stated = predictions.withColumn(
         "p_pick", F.when(F.col("pick") == "1X", F.col("p_1x")).otherwise(F.col("p_x2")))
-    rows = F.array(*[F.struct(F.lit(m).alias("market"), F.col(p).alias("p"))
-                     for m, p, _ in GRADED_MARKETS])
-    pending = stated.select("source_file", "row_no", F.inline(rows))
-    out = None
-    for market, _, _ in GRADED_MARKETS:
-        train = summary.where(F.col("market") == market)
-        model = IsotonicRegression(featuresCol="p", labelCol="rate", weightCol="weight",
-                                   predictionCol="p_calibrated").fit(train)
-        applied = model.transform(pending.where(F.col("market") == market))
-        out = applied if out is None else out.unionByName(applied)
-    return out.select("source_file", "row_no", "market", "p", "p_calibrated")
+    maps = []
+    for market, p, _ in GRADED_MARKETS:
+        rate = F.lit(None).cast("double")
+        if market in fitted:
+            model = IsotonicRegression(featuresCol="p", labelCol="rate", weightCol="weight").fit(
+                summary.where(F.col("market") == market))
+            rate = _between(F.col(p), model.boundaries.toArray().tolist(), model.predictions.toArray().tolist())
+        maps.append(F.struct(F.lit(market).alias("market"), F.col(p).alias("p"), rate.alias("p_calibrated")))
+    return stated.select("source_file", "row_no", F.inline(F.array(*maps)))
+
+
+def _between(x: Column, xs: list[float], ys: list[float]) -> Column:
+    """The value at x of the line through the points (xs, ys), flat beyond both ends."""
+    value = F.when(x <= xs[0], F.lit(ys[0]))
+    for x0, x1, y0, y1 in zip(xs, xs[1:], ys, ys[1:]):
+        value = value.when(x <= x1, F.lit(y0) + (x - x0) * ((y1 - y0) / (x1 - x0) if x1 > x0 else 0.0))
+    return value.when(x.isNotNull(), F.lit(ys[-1]))

@@ -175,8 +175,7 @@ def load_match_tables(spark, data_dir, out_dir=None):
     The predictions, history and league list are stored below out_dir.
     """
     m = _matches(spark, data_dir)
-    P.write_match_tables(m, out_dir or scratch_path(spark, "match-tables"))
-    return P.match_tables(m).select(*P.LOAD_COLUMNS)
+    return P.write_match_tables(m, out_dir or scratch_path(spark, "match-tables")).select(*P.LOAD_COLUMNS)
 
 
 def load_league_folder(spark, root, out_dir=None):
@@ -214,8 +213,7 @@ def load_folder_tables(spark, root, out_dir=None):
     out_dir = out_dir or scratch_path(spark, "folder-tables")
     m = load_league_folder(spark, root, out_dir)
     loaded = spark.read.parquet(f"{out_dir}/load_report").where(F.col("outcome") == "loaded")
-    P.write_match_tables(m, out_dir, files=loaded)
-    return P.match_tables(m).select(*P.LOAD_COLUMNS)
+    return P.write_match_tables(m, out_dir, files=loaded).select(*P.LOAD_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports
@@ -540,8 +538,8 @@ def tune_rating_weights(spark, data_dir, win_weights=(10, 20, 30, 40), other_wei
 
 def calibrate_market_probabilities(spark, data_dir):
     """Pending probabilities mapped to the hit rates observed at that level."""
-    m = _matches(spark, data_dir)
-    return backtest.calibrate_markets(P.grade_history(m), P.predict_fixtures(m))
+    _, predictions, history = P.store_scored(_matches(spark, data_dir), scratch_path(spark, "scored-matches"))
+    return backtest.calibrate_markets(history, predictions)
 
 
 # ---------------------------------------------------------------- sketches

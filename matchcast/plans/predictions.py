@@ -76,7 +76,11 @@ def predict_fixtures(matches: DataFrame, scope: str = "cumulative",
     """
     if pending is None:
         pending = matches.where(~F.col("played"))
-    scored = score(rate(matches, scope, pending), max_goals)
+    return as_predictions(score(rate(matches, scope, pending), max_goals))
+
+
+def as_predictions(scored: DataFrame) -> DataFrame:
+    """Scored pending rows in the columns of the predictions table."""
     return scored.withColumn(
         "match", F.concat(F.col("home_team"), F.lit(" vs "), F.col("away_team"))
     ).select(*PREDICTION_COLUMNS)
@@ -103,9 +107,12 @@ def grade_history(matches: DataFrame, scope: str = "cumulative",
     point-in-time grading for one.
     """
     played = matches.where(F.col("played"))
-    graded = grade(score(rate(matches, scope, played), max_goals))
-    graded = graded.withColumn("result", score_text(F.col("home_goals"), F.col("away_goals")))
-    return graded.select(*HISTORY_COLUMNS)
+    return as_history(grade(score(rate(matches, scope, played), max_goals)))
+
+
+def as_history(graded: DataFrame) -> DataFrame:
+    """Graded rows in the columns of the history table."""
+    return graded.withColumn("result", score_text(F.col("home_goals"), F.col("away_goals"))).select(*HISTORY_COLUMNS)
 
 
 LOAD_COLUMNS = ["source_file", "row_no", "league", "route", "home_units", "away_units",
@@ -128,20 +135,35 @@ def match_tables(matches: DataFrame, scope: str = "cumulative",
         "route", F.when(F.col("played"), F.lit("history")).otherwise(F.lit("pending")))
 
 
+def store_scored(matches: DataFrame, path: str, scope: str = "cumulative") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Score every row once, store the result by route and read from it.
+
+    Returns all scored rows, the predictions and the history. The last two scan only
+    the rows of their route.
+    """
+    match_tables(matches, scope).write.mode("overwrite").partitionBy("route").parquet(path)
+    scored = matches.sparkSession.read.schema(match_tables(matches, scope).schema).parquet(path)
+    return (scored, as_predictions(scored.where("route = 'pending'")),
+            as_history(scored.where("route = 'history'")))
+
+
 def write_match_tables(matches: DataFrame, out_dir: str, scope: str = "cumulative",
-                       files: DataFrame | None = None) -> None:
+                       files: DataFrame | None = None) -> DataFrame:
     """Store the dashboard's tables: predictions, history and the league list.
 
     files, when given, lists every league file that was read (source_file),
     so a league whose file holds no rows is still offered. Each table is
-    written whole with overwrite, so rerunning the load replaces it.
+    written whole with overwrite, so rerunning the load replaces it. Returns
+    all scored rows, which are stored beside the tables.
     """
     from matchcast.operators.matches import tag_league
     from matchcast.operators.profiling import list_leagues
 
-    predict_fixtures(matches, scope).write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    grade_history(matches, scope).write.mode("overwrite").parquet(f"{out_dir}/history")
-    names = matches.select("league")
+    scored, predictions, history = store_scored(matches, f"{out_dir}/scored", scope)
+    predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    history.write.mode("overwrite").parquet(f"{out_dir}/history")
+    names = scored.select("league")
     if files is not None:
         names = names.unionByName(tag_league(files.select("source_file")).select("league"))
     list_leagues(names).write.mode("overwrite").parquet(f"{out_dir}/leagues")
+    return scored

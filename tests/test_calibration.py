@@ -37,3 +37,19 @@ def test_overconfident_history_is_pulled_down_and_helps_held_out_rows(spark):
     assert cal_brier < raw_brier
     high = [got[(i, "over15")] for i, r in enumerate(held_out) if r[1] == 0.8]
     assert sum(high) / len(high) == pytest.approx(0.5, abs=0.05)
+
+
+def test_without_graded_rows_there_is_no_map(spark):
+    pred = spark.createDataFrame([("f", 1, "1X", 0.6, 0.4, 0.5, 0.5, None)], PRED)
+    got = {r["market"]: (r["p"], r["p_calibrated"]) for r in calibrate_markets(spark.createDataFrame([], HIST), pred).collect()}
+    assert got == {"double_chance": (0.6, None), "over15": (0.5, None), "over25": (0.5, None), "btts": (None, None)}
+
+
+def test_map_is_linear_between_bins_and_flat_outside(spark):
+    # Ten graded rows at 0.3 with two hits, ten at 0.5 with six.
+    history = [("L", *[p, i < hits] * 4) for p, hits in ((0.3, 2), (0.5, 6)) for i in range(10)]
+    pred = [("f", i, "X2", 0.0, p, p, p, p) for i, p in enumerate([0.1, 0.3, 0.35, 0.5, 0.9])]
+    got = calibrate_markets(spark.createDataFrame(history, HIST), spark.createDataFrame(pred, PRED)).collect()
+    assert len(got) == 20
+    for r in got:
+        assert r["p_calibrated"] == pytest.approx([0.2, 0.2, 0.3, 0.6, 0.6][r["row_no"]])

@@ -44,3 +44,11 @@ def test_scan_reads_only_needed_columns(spark, small):
     read = {c.split(":")[0] for c in schema.split(",")}
     assert {"home_team", "away_team", "result"} <= read
     assert not read & {"matchday", "date", "time", "status"}
+
+
+def test_load_scores_rows_once_and_returns_what_was_stored(spark, small, scratch):
+    loaded = jobs.load_match_tables(spark, small, scratch)
+    assert loaded.inputFiles() and all("/scored/" in f for f in loaded.inputFiles())
+    routes = {r["route"]: r["count"] for r in loaded.groupBy("route").count().collect()}
+    assert routes == {"pending": spark.read.parquet(f"{scratch}/predictions").count(),
+                      "history": spark.read.parquet(f"{scratch}/history").count()}
