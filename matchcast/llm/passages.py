@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.hashing import RunHashes, first_minima
@@ -301,14 +301,17 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, anchor: int = ANCH
     Returns _row, starts and ends (maximal spans in order) for rows with any.
     """
     docs = docs.select(ROW, F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    found = docs.mapInArrow(_find_anchors(least, anchor), "_row long, start int, size int, anchor long, region long")
-    by_anchor = Window.partitionBy("anchor")
-    same = Window.partitionBy("anchor", "region")
-    repeated = (found.withColumn("_n", F.count(F.lit(1)).over(by_anchor)).where("_n > 1")
-                .withColumn("_same", F.count(F.lit(1)).over(same))
-                .withColumn("_nth", F.row_number().over(same.orderBy(ROW, "start")))
-                .select(ROW, "start", "size", (F.col("_same") > 1).alias("whole"),
-                        ((F.col("_n") > F.col("_same")) & (F.col("_nth") == 1)).alias("open")).checkpoint())
+    found = docs.mapInArrow(_find_anchors(least, anchor), "_row long, start int, size int, anchor long, region long").checkpoint()
+    # Counted before rows are joined to them, so that no task gathers all regions of one anchor.
+    shared = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n"), (F.min("region") != F.max("region")).alias("_differ"))
+              .where("_n > 1").select("anchor", "_differ"))
+    again = found.join(shared, "anchor")
+    copied = (again.groupBy("anchor", "region").agg(F.count(F.lit(1)).alias("_same"), F.min(F.struct(ROW, "start")).alias("_first"))
+              .where("_same > 1").select("anchor", "region", "_first"))
+    whole = F.col("_first").isNotNull()
+    repeated = again.join(copied, ["anchor", "region"], "left").select(
+        ROW, "start", "size", whole.alias("whole"),
+        (F.col("_differ") & (~whole | (F.col("_first") == F.struct(ROW, "start")))).alias("open")).checkpoint()
     open_rows = repeated.groupBy(ROW).agg(F.max("open").alias("_any")).where("_any").drop("_any")
     places = (repeated.join(open_rows, ROW, "left_semi").groupBy(ROW)
               .agg(F.array_sort(F.collect_list(F.struct("start", "open"))).alias("places")))
