@@ -581,8 +581,7 @@ def predict_with_fitted_rates(spark, data_dir):
     """Pending fixtures scored with the fitted rates on the truncated grid."""
     m = _matches(spark, data_dir)
     fitted = fitting.fit_goal_rates(m).checkpoint()
-    pred = P.predict_fixtures(m).select(*KEY, "home_team", "away_team")
-    return fitted_markets(pred, fitted)
+    return fitted_markets(m.where(~F.col("played")).select(*KEY, "home_team", "away_team"), fitted)
 
 
 def fitted_markets(fixtures, fitted):

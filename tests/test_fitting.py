@@ -1,9 +1,12 @@
 """The penalised Poisson fit against a dense Newton solve of the same objective."""
 
+import math
+
 import numpy as np
 import pytest
 
 from matchcast.operators.fitting import fit_goal_rates
+from matchcast.plans.jobs import fitted_markets
 from tests.rows import matches
 
 
@@ -55,3 +58,21 @@ def test_fit_matches_dense_newton(spark):
     assert first["home_adv"] == pytest.approx(h, abs=1e-4)
     assert (got["Newcomer"]["attack"], got["Newcomer"]["defence"]) == (0.0, 0.0)
     assert got["Newcomer"]["matches"] == 0
+
+
+def test_fitted_rates_give_the_means_and_markets_worked_by_hand(spark):
+    fitted = spark.createDataFrame([("X", 0.3, -0.1, 4, 0.2, 0.1), ("Y", -0.2, 0.4, 4, 0.2, 0.1)],
+                                   "team string, attack double, defence double, matches long, intercept double, home_adv double")
+    due = spark.createDataFrame([("A.csv", 1, "X", "Y"), ("A.csv", 2, "Y", "X")],
+                                "source_file string, row_no long, home_team string, away_team string")
+    got = {r["row_no"]: r for r in fitted_markets(due, fitted).collect()}
+    # Intercept, home advantage and own attack, less the other side's defence.
+    means = {1: (math.exp(0.2 + 0.1 + 0.3 - 0.4), math.exp(0.2 - 0.2 + 0.1)),
+             2: (math.exp(0.2 + 0.1 - 0.2 + 0.1), math.exp(0.2 + 0.3 - 0.4))}
+    for row, (home, away) in means.items():
+        h, a = ([math.exp(-m) * m ** k / math.factorial(k) for k in range(7)] for m in (home, away))
+        cells = [(i, j, h[i] * a[j]) for i in range(7) for j in range(7)]
+        assert (got[row]["home_mean"], got[row]["away_mean"]) == pytest.approx((home, away))
+        assert got[row]["p_home"] == pytest.approx(sum(p for i, j, p in cells if i > j))
+        assert got[row]["p_draw"] == pytest.approx(sum(p for i, j, p in cells if i == j))
+        assert got[row]["p_over25"] == pytest.approx(sum(p for i, j, p in cells if i + j > 2))
