@@ -375,9 +375,8 @@ def fixture_form_rows(spark, data_dir):
 
 def team_form_report(spark, data_dir, as_of=None):
     """Form of both sides of every top pick, as the detail view shows it."""
-    m = _matches(spark, data_dir)
-    picks = reports.top_picks(P.predict_fixtures(m), as_of)
-    rates = reports.form_hit_rates(reports.last_n_by_venue(P.grade_history(m)))
+    picks = reports.slate_picks(_predicted_slate(spark, data_dir, as_of))
+    rates = reports.form_hit_rates(reports.last_n_by_venue(P.grade_history(_matches(spark, data_dir))))
     cols = ["n", "unbeaten_rate", "over15_rate", "btts_rate"]
 
     def side(venue, team_col):
