@@ -315,7 +315,9 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, anchor: int = ANCH
     regions = (docs.join(places, ROW).select(ROW, "text", "places")
                .mapInArrow(_cut_regions(least, anchor), "anchor long, _row long, start long, text binary").checkpoint())
     crowded = regions.groupBy("anchor").count().where(F.col("count") > ANCHOR_REGIONS).select("anchor").checkpoint()
-    few = regions.join(crowded, "anchor", "left_anti")
+    # Broadcast, as a join by anchor would stand in for the repartitioning below and may then be
+    # replanned without it, which parts an anchor's regions. There is one such anchor in ANCHOR_REGIONS regions at most.
+    few = regions.join(F.broadcast(crowded), "anchor", "left_anti")
     spans = [repeated.where("whole").select(ROW, F.col("start").cast("long"), F.col("size").cast("long")),
              few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(least), _SPAN)]
     if not crowded.isEmpty():

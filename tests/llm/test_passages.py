@@ -45,6 +45,23 @@ def test_removal_equals_brute_force(spark, monkeypatch):
         assert sorted((str(r[0]), *r[1:]) for r in got) == _brute_force(texts, 200)
 
 
+def test_strings_are_compared_across_tasks_beside_crowded_anchors(spark, monkeypatch):
+    monkeypatch.setattr(P, "ANCHOR_REGIONS", 12)
+    texts = list(enumerate([f"{words(5, 100 + k)} {words(60, 50 + k % 6)} {words(5, 300 + k)}" for k in range(120)]
+                           + [f"{words(5, 500 + k)} {words(50, 2)} {words(5, 600 + k)}" for k in range(8)]))
+    # Joins are planned as for large tables: by shuffling, and again once sizes are known.
+    planned = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in planned}
+    try:
+        for name, value in planned.items():
+            spark.conf.set(name, value)
+        got = P.removal_report(documents(spark, texts).repartition(16, "doc_id"), least=200).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((str(r[0]), *r[1:]) for r in got) == _brute_force(texts, 200)
+
+
 def test_removed_text_stays_text(spark):
     docs = documents(spark, _texts())
     got = {r["doc_id"]: r for r in P.remove_passages(docs).collect()}
