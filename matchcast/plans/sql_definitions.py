@@ -158,10 +158,26 @@ MARKET_PROBABILITIES_SQL = f"""{_SCORED}
 SELECT source_file, row_no, home_units, away_units, p_home, p_draw, p_away, p_over15,
        p_over25, p_btts, grid_mass FROM scored"""
 
-MARKET_PROBABILITIES_NORMALIZED_SQL = f"""{_SCORED}
-SELECT source_file, row_no, p_home / grid_mass AS p_home, p_draw / grid_mass AS p_draw,
-       p_away / grid_mass AS p_away, p_over15 / grid_mass AS p_over15,
-       p_over25 / grid_mass AS p_over25, p_btts / grid_mass AS p_btts FROM scored"""
+# exp(-mean) is common to all cells of a match and cancels in a share of their sum.
+MARKET_PROBABILITIES_NORMALIZED_SQL = f"""{_SCORED}, weights AS (
+  SELECT r.source_file, r.row_no, i, j,
+         (CASE WHEN r.home_units <= 0 THEN 1
+               ELSE pow(r.home_units / 100.0, i) / CAST(factorial(CAST(i AS INTEGER)) AS DOUBLE) END)
+         * (CASE WHEN r.away_units <= 0 THEN 1
+               ELSE pow(r.away_units / 100.0, j) / CAST(factorial(CAST(j AS INTEGER)) AS DOUBLE) END) AS w
+  FROM rated r, grid
+), shares AS (
+  SELECT source_file, row_no,
+         sum(CASE WHEN i > j THEN w ELSE 0 END) / sum(w) AS p_home,
+         sum(CASE WHEN i = j THEN w ELSE 0 END) / sum(w) AS p_draw,
+         sum(CASE WHEN i < j THEN w ELSE 0 END) / sum(w) AS p_away,
+         sum(CASE WHEN i + j >= 2 THEN w ELSE 0 END) / sum(w) AS p_over15,
+         sum(CASE WHEN i + j >= 3 THEN w ELSE 0 END) / sum(w) AS p_over25,
+         sum(CASE WHEN i >= 1 AND j >= 1 THEN w ELSE 0 END) / sum(w) AS p_btts
+  FROM weights GROUP BY source_file, row_no
+)
+SELECT r.source_file, r.row_no, k.p_home, k.p_draw, k.p_away, k.p_over15, k.p_over25, k.p_btts
+FROM rated r JOIN shares k USING (source_file, row_no)"""
 
 DOUBLE_CHANCE_SQL = f"""{_SCORED}
 SELECT source_file, row_no, p_1x, p_x2, pick, p_pick FROM scored"""

@@ -1,6 +1,7 @@
 """The truncated Poisson grid: known values and the laws the markets obey."""
 
 import math
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,17 @@ def test_matches_brute_force_and_laws(spark):
         assert row["p_over15"] >= row["p_over25"] and row["p_over15"] >= row["p_btts"]
 
 
+def test_normalised_markets_of_very_high_ratings(spark):
+    rated = _rated(spark, [(90_000, 70_000), (120_000, 120), (140, 125)])
+    for r in market_probabilities(rated, normalize=True).collect():
+        h, a = ([Fraction(units, 100) ** k / math.factorial(k) for k in range(7)] for units in (r["home_units"], r["away_units"]))
+        cells = [(i, j, h[i] * a[j] / (sum(h) * sum(a))) for i in range(7) for j in range(7)]
+        want = {"p_home": sum(p for i, j, p in cells if i > j), "p_draw": sum(p for i, j, p in cells if i == j),
+                "p_away": sum(p for i, j, p in cells if i < j), "p_over15": sum(p for i, j, p in cells if i + j >= 2),
+                "p_over25": sum(p for i, j, p in cells if i + j >= 3), "p_btts": sum(p for i, j, p in cells if i and j)}
+        assert {m: r[m] for m in want} == pytest.approx({m: float(p) for m, p in want.items()}, rel=1e-12)
+
+
 def test_swapping_ratings_swaps_home_and_away(spark):
     a = market_probabilities(_rated(spark, [(165, 130)])).first()
     b = market_probabilities(_rated(spark, [(130, 165)])).first()
