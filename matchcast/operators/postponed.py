@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.operators.ordering import SCAN_BLOCK_ROWS
+from matchcast.session import settled
 
 POSTPONED = "Aplazado"
 _MATCH = ["source_file", "home_team", "away_team", "matchday_text"]
@@ -24,11 +25,12 @@ def postponed_matches(matches: DataFrame, block_rows: int = SCAN_BLOCK_ROWS) ->
     """
     marked = F.col("status").eqNullSafe(POSTPONED)
     asked = matches.where(marked & ~F.col("played"))
-    keys = asked.select(*[F.col(c).alias(f"_{c}") for c in _MATCH]).distinct()
+    keys = settled(asked.select(*[F.col(c).alias(f"_{c}") for c in _MATCH]).distinct(), "postponed-pairings")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _MATCH]
     target = F.when(~marked, F.struct("row_no", "match_date", "played"))
-    rows = matches.join(keys, same, "left_semi").withColumns(
-        {"_target": target, "_block": F.floor(F.col("row_no") / block_rows)})
+    # Few rows, which are read three times below.
+    rows = settled(matches.select(*_MATCH, "row_no", "league", "match_date", "status", "played").join(keys, same, "left_semi").withColumns(
+        {"_target": target, "_block": F.floor(F.col("row_no") / block_rows)}), "postponed-rows")
     firsts = rows.groupBy(*_MATCH, "_block").agg(F.min("_target").alias("_first"))
     # Counted downwards, the frame up to -1 holds what comes later.
     beyond = Window.partitionBy(*_MATCH).orderBy(-F.col("_block")).rangeBetween(Window.unboundedPreceding, -1)

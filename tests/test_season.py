@@ -164,3 +164,11 @@ def test_scores_are_reconciled_between_sources(spark):
                "feed": rows(("B.csv", "X", "Y", "3-0"), ("A.csv", None, "Y", "3-0"))}
     got = {tuple(r)[:3]: tuple(r)[3:] for r in reconciled_scores(sources).collect()}
     assert got == {("A.csv", "X", "Z"): (["2-1"], ["2-2"], None, True), ("A.csv", "Y", "Z"): (["0-0"], [], None, False)}
+
+
+def test_repeated_lines_are_compared_in_full(spark):
+    # A hash skips nulls: the first two lines have the same one.
+    rows = fixtures(spark, [("A.csv", 1, "1", "x", None, "X", "Y", None, None), ("A.csv", 2, "1", None, "x", "X", "Y", None, None),
+                            ("A.csv", 3, "1", "x", None, "X", "Y", None, None), ("B.csv", 4, "1", "x", None, "X", "Y", None, None)])
+    typed = load_fixtures(rows.selectExpr("*", "matchday as matchday_text"), keep=("matchday_text",))
+    assert [tuple(r) for r in names.repeated_lines(typed).collect()] == [("A.csv", 3)]
