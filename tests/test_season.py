@@ -166,6 +166,19 @@ def test_scores_are_reconciled_between_sources(spark):
     assert got == {("A.csv", "X", "Z"): (["2-1"], ["2-2"], None, True), ("A.csv", "Y", "Z"): (["0-0"], [], None, False)}
 
 
+def test_clean_names_are_changed_without_moving_rows(spark):
+    import io
+    from contextlib import redirect_stdout
+    odd = ["a", " a", "a ", "a\u00a0", "a\n", "\u1112\u1161\u11ab", "e\u0301", "\u212b", "\u00e9 b", "", " ", "\u0131\u02ff"]
+    rows = fixtures(spark, [("A.csv", i, "1", None, None, name, "B", None, None) for i, name in enumerate(odd)])
+    clean = names.with_clean_names(rows)
+    assert [r["home_team"] for r in clean.orderBy("row_no").collect()] == [unicodedata.normalize("NFC", n).strip() for n in odd]
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        clean.explain()
+    assert "Exchange" not in plan.getvalue() and "Join" not in plan.getvalue()
+
+
 def test_repeated_lines_are_compared_in_full(spark):
     # A hash skips nulls: the first two lines have the same one.
     rows = fixtures(spark, [("A.csv", 1, "1", "x", None, "X", "Y", None, None), ("A.csv", 2, "1", None, "x", "X", "Y", None, None),
