@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchcast.functions.poisson import outcome_shares
+from matchcast.functions.poisson import with_market_shares
 from matchcast.operators.model import goal_mean
 from matchcast.sources.tables import TEXT_COLUMNS
 
@@ -33,8 +33,9 @@ def projected_standings(played: DataFrame, remaining: DataFrame, teams: DataFram
     hg, ag = F.col("home_goals"), F.col("away_goals")
     draw = F.when(hg == ag, DRAW_POINTS)
     won = played.select("league", *_sides(draw.when(hg > ag, WIN_POINTS).otherwise(0), draw.when(ag > hg, WIN_POINTS).otherwise(0)))
-    home, level, away = outcome_shares(goal_mean("home_units"), goal_mean("away_units"))
-    due = remaining.select("league", *_sides(WIN_POINTS * home + DRAW_POINTS * level, WIN_POINTS * away + DRAW_POINTS * level))
+    chances = with_market_shares(remaining, goal_mean("home_units"), goal_mean("away_units"))
+    level = DRAW_POINTS * F.col("p_draw")
+    due = chances.select("league", *_sides(WIN_POINTS * F.col("p_home") + level, WIN_POINTS * F.col("p_away") + level))
     parts = (won.select("league", "side.*").groupBy("league", "team").agg(
                 F.count(F.lit(1)).alias("played"), F.sum("points").cast("long").alias("points"))
              .unionByName(due.select("league", "side.*").groupBy("league", "team").agg(
