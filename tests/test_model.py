@@ -111,3 +111,25 @@ def test_most_likely_score_breaks_ties_to_fewer_goals(spark):
 def test_grid_size_is_bounded(spark):
     with pytest.raises(ValueError):
         market_probabilities(_rated(spark, [(120, 120)]), max_goals=21)
+
+
+def test_most_likely_score_equals_a_search_of_the_grid(spark):
+    rated = spark.range(3000).select(F.lit("A.csv").alias("source_file"), F.col("id").alias("row_no"),
+                                     (120 + F.col("id") % 61 * 5).alias("home_units"), (120 + F.col("id") % 47 * 5).alias("away_units"))
+    cells = {}
+    for r in score_grid(rated).collect():
+        cells.setdefault(r["row_no"], []).append((-round(r["p"], 12), r["home_goals"], r["away_goals"]))
+    got = {r["row_no"]: (r["home_goals"], r["away_goals"]) for r in most_likely_score(rated).collect()}
+    assert got == {i: min(found)[1:] for i, found in cells.items()}
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark):
+    import io
+    import re
+    from contextlib import redirect_stdout
+    rated = spark.range(10).selectExpr("'A.csv' as source_file", "id as row_no", "id + 120 as home_units", "id * 3 + 120 as away_units")
+    text = io.StringIO()
+    with redirect_stdout(text):
+        most_likely_score(rated).explain("codegen")
+    # The JVM only interprets methods of over 8000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue()))) < 8000
