@@ -185,3 +185,24 @@ def test_repeated_lines_are_compared_in_full(spark):
                             ("A.csv", 3, "1", "x", None, "X", "Y", None, None), ("B.csv", 4, "1", "x", None, "X", "Y", None, None)])
     typed = load_fixtures(rows.selectExpr("*", "matchday as matchday_text"), keep=("matchday_text",))
     assert [tuple(r) for r in names.repeated_lines(typed).collect()] == [("A.csv", 3)]
+
+
+def test_expected_points_are_compiled(spark):
+    import io
+    import re
+    from contextlib import redirect_stdout
+
+    from matchcast.operators.standings import projected_standings
+    due = spark.range(10).selectExpr("'L' as league", "string(id) as home_team", "'X' as away_team", "id + 120 as home_units", "id * 3 + 120 as away_units")
+    played = spark.range(1).selectExpr("'L' as league", "'1' as home_team", "'X' as away_team", "1 as home_goals", "0 as away_goals")
+    adaptive, text = spark.conf.get("spark.sql.adaptive.enabled"), io.StringIO()
+    # An adaptive plan shows its code only once it has run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with redirect_stdout(text):
+            projected_standings(played, due, played.selectExpr("league", "home_team as team")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(-?\d+)", text.getvalue())]
+    # -1 stands for code that could not be compiled; the JVM only interprets methods of over 8000 bytes.
+    assert sizes and all(0 < n < 8000 for n in sizes)
