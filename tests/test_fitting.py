@@ -60,6 +60,30 @@ def test_fit_matches_dense_newton(spark):
     assert got["Newcomer"]["matches"] == 0
 
 
+def test_leagues_that_hardly_meet_are_fitted_in_few_steps(spark):
+    rng = np.random.default_rng(5)
+    rows, games = [], []
+
+    def play(league, home, away, scored):
+        yh, ya = (int(g) for g in rng.poisson(scored, 2))
+        rows.append((f"{league}.csv", len(rows) + 1, "1", "01/01/2026", None, home, away, f"{yh}-{ya}", "Final"))
+        games.append((home, away, yh, ya))
+
+    clubs = {f"L{k}": [f"L{k} T{i}" for i in range(6)] for k in range(6)}
+    for k, (league, teams) in enumerate(clubs.items()):
+        for home in teams:
+            for away in teams:
+                for _ in range(2 if home != away else 0):
+                    play(league, home, away, 0.5 + 0.5 * k)
+    play("Cup", "L0 T0", "L5 T0", 1.0)
+    got = {r["team"]: r for r in fit_goal_rates(matches(spark, rows), max_iterations=24).collect()}
+    want, c, h = dense_newton([t for teams in clubs.values() for t in teams], games)
+    for t, (attack, defence) in want.items():
+        assert (got[t]["attack"], got[t]["defence"]) == pytest.approx((attack, defence), abs=1e-5)
+    assert (got["L0 T0"]["intercept"], got["L0 T0"]["home_adv"]) == pytest.approx((c, h), abs=1e-5)
+    assert (got["L0 T0"]["matches"], got["L1 T0"]["matches"]) == (21, 20)
+
+
 def test_fitted_rates_give_the_means_and_markets_worked_by_hand(spark):
     fitted = spark.createDataFrame([("X", 0.3, -0.1, 4, 0.2, 0.1), ("Y", -0.2, 0.4, 4, 0.2, 0.1)],
                                    "team string, attack double, defence double, matches long, intercept double, home_adv double")
