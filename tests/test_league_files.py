@@ -110,3 +110,17 @@ def test_unreadable_files_are_dropped_with_a_reason(spark, scratch):
     rows = jobs.load_league_folder(spark, root, os.path.join(scratch, "out")).orderBy("row_no").collect()
     assert [(r["row_no"], r["home_team"], r["home_goals"], r["time"], r["status"]) for r in rows] == [
         (1, "A", 2, None, None), (2, "C", None, "12:00", None)]
+
+
+def test_a_folder_is_opened_once_however_often_its_rows_are_read(spark, scratch):
+    from matchcast.sources.league_files import read_league_csvs
+    root = os.path.join(scratch, "league-files")
+    os.makedirs(root)
+    for name in "AB":
+        with open(os.path.join(root, f"{name}.csv"), "w") as fh:
+            fh.write(f"matchday,date,home_team,away_team\n\n1,01/01/2026,{name}1,{name}2\n2,02/01/2026,{name}2,{name}1\n")
+    rows, report = read_league_csvs(spark, root)
+    # Later reads take the stored lines.
+    assert rows.inputFiles() and not [f for f in [*rows.inputFiles(), *report.inputFiles()] if root in f]
+    assert {(r["source_file"], r["row_no"], r["home_team"]) for r in rows.collect()} == {
+        ("A.csv", 1, "A1"), ("A.csv", 2, "A2"), ("B.csv", 1, "B1"), ("B.csv", 2, "B2")}
