@@ -1,8 +1,10 @@
 """Keeping only the newest snapshots of every league file while more keep landing.
 
-Streaming state holds the versions kept per file, never more than asked for. When a
-newer snapshot pushes one out, its stored rows are removed. What became of every
-snapshot stays on record in events/batch=N.
+Streaming state holds the versions kept per file, never more than asked for. The rows
+of all snapshots kept after a batch lie together in rows/batch=N, so the number of
+files does not follow that of snapshots. Once newer batches are complete, older
+folders are removed, and with them the rows of the snapshots that were pushed out.
+What became of every snapshot stays on record in events/batch=N.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from matchcast.streaming.snapshots import DROP_LOG_SCHEMA
 
 _HELD_SCHEMA = "seqs array<int>, exported array<long>, ids array<long>"
 _EVENT_SCHEMA = "drop_id long, source_file string, snapshot_seq int, expired long"
+_ROW_COLUMNS = ["drop_id", "row_no", *TEXT_COLUMNS]
 
 
 def _landings(keep: int):
@@ -45,7 +48,7 @@ def _landings(keep: int):
 
 def start_retention_stream(spark: SparkSession, drop_rows: DataFrame, landing_dir: str, out_dir: str, checkpoint_dir: str,
                            keep: int = 2, trigger: str | None = "300 seconds", max_files_per_trigger: int | None = None):
-    """Store the rows of landed snapshots below out_dir/rows, the newest `keep` of each file.
+    """Store the rows of landed snapshots below out_dir/rows, the newest `keep` of each file (see kept_rows).
 
     The drop log lands as files in landing_dir, in landing order. A snapshot expires
     once `keep` newer ones have landed, a late one on arrival. trigger=None drains
@@ -57,7 +60,7 @@ def start_retention_stream(spark: SparkSession, drop_rows: DataFrame, landing_di
     log = reader.parquet(landing_dir).select(
         "source_file", "drop_id", "snapshot_seq", F.unix_micros("exported_at").alias("exported"), F.unix_micros("landed_at").alias("landed"))
     found = log.groupBy("source_file").applyInPandasWithState(_landings(keep), _EVENT_SCHEMA, _HELD_SCHEMA, "update", "NoTimeout")
-    retention = versions.Retention(spark, max(keep, 2))
+    retention = versions.Retention(spark, 2)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch lives in its own session: land it first, then work from the files.
@@ -71,22 +74,31 @@ def start_retention_stream(spark: SparkSession, drop_rows: DataFrame, landing_di
         (fate.join(sizes, "drop_id", "left").select(*fate.columns, F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
          .write.mode("overwrite").parquet(recorded))
         fate = spark.read.parquet(recorded)
-        fresh = fate.where("expired is null")
-        (drop_rows.join(fresh.select("drop_id"), "drop_id").select("row_no", *TEXT_COLUMNS, "drop_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("drop_id").parquet(f"{out_dir}/rows"))
-        # Only ids of this batch pass here: as many as snapshots landed or expired.
-        for r in fresh.select("drop_id").collect():
-            retention.made(f"{out_dir}/rows/drop_id={r['drop_id']}")
-        for r in fate.where("expired is not null").select("drop_id").collect():
-            retention.remove(f"{out_dir}/rows/drop_id={r['drop_id']}")
-        for path in retention.superseded(f"{out_dir}/landed"):
-            retention.remove(path)
+        rows = drop_rows.join(fate.where("expired is null").select("drop_id"), "drop_id").select(*_ROW_COLUMNS)
+        previous = [v for v in versions.committed_versions(spark, f"{out_dir}/rows") if v < batch_id]
+        if previous:
+            before = spark.read.schema(rows.schema).parquet(versions.version_path(f"{out_dir}/rows", previous[-1]))
+            rows = before.join(fate.select("drop_id"), "drop_id", "left_anti").unionByName(rows)
+        stored = versions.version_path(f"{out_dir}/rows", batch_id)
+        rows.write.mode("overwrite").parquet(stored)
+        retention.made(stored)
+        for name in ("landed", "rows"):
+            for path in retention.superseded(f"{out_dir}/{name}"):
+                retention.remove(path)
 
     writer = found.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
+def kept_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored rows of every snapshot kept after the newest complete batch."""
+    path = versions.latest_version(spark, f"{out_dir}/rows")
+    if path is None:
+        raise RuntimeError(f"no committed rows below {out_dir}")
+    return spark.read.parquet(path)
+
+
 def snapshot_fates(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every landed snapshot: its rows, whether it is kept, and when it expired."""
     root = f"{out_dir}/events"
