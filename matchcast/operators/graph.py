@@ -14,35 +14,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
+def links(edges: DataFrame) -> DataFrame:
+    """Every linked pair of nodes once, whichever way round and however often it is given.
+
+    src is the smaller node. Stored and shuffled so, a link costs one row, not one
+    for each direction.
+    """
+    return edges.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(linked: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's neighbourhood."""
-    low = edges.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = (edges.where(F.col("dst") > F.col("src")).join(low, "src")
-           .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
-    return _symmetric(out)
+    both = linked.unionByName(linked.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    return links(linked.join(low, "src").select(F.col("m").alias("src"), "dst"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(linked: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
-    smaller = edges.where(F.col("dst") < F.col("src"))
-    low = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    joined = smaller.join(low, "src")
-    out = joined.select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(
-        joined.select(F.col("src"), F.col("m").alias("dst")))
-    # Every edge has a larger end, whose own step re-links it, so nothing else stays.
-    return _symmetric(out)
+    low = linked.groupBy("dst").agg(F.min("src").alias("m"))
+    # Every link has a larger end, whose own step re-links it, so nothing else stays.
+    return links(linked.join(low, "dst").select(F.col("m").alias("src"), F.col("src").alias("dst"))
+                 .unionByName(low.select(F.col("m").alias("src"), "dst")))
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge lists are equal, in one pass over both."""
-    both = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)),
-                                                 ["src", "dst"], "full_outer")
-    return both.where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
+    """Whether two lists of links, each link once, are equal."""
+    return a.count() == b.count() and a.join(b, ["src", "dst"], "left_anti").isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -51,14 +50,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     nodes: one column `node`; edges: columns src, dst (any orientation,
     self-links ignored). Returns node, cluster, size.
     """
-    current = _symmetric(edges).checkpoint()
+    current = links(edges).checkpoint()
     while True:
         step = _small_star(_large_star(current)).checkpoint()
         if _same(step, current):
             break
         current = step
-    best = current.groupBy("src").agg(F.min("dst").alias("m"))
-    labelled = (nodes.join(best, nodes["node"] == best["src"], "left")
+    # By now every link leads from the smallest node of a component to another of its nodes.
+    best = current.groupBy("dst").agg(F.min("src").alias("m"))
+    labelled = (nodes.join(best, nodes["node"] == best["dst"], "left")
                 .select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("cluster")))
     sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "cluster").select("node", "cluster", "size")

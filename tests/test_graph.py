@@ -5,7 +5,7 @@ import random
 
 import pyarrow.parquet as pq
 
-from matchcast.operators.graph import connected_components
+from matchcast.operators.graph import connected_components, links
 from matchcast.plans import jobs
 
 
@@ -43,6 +43,11 @@ def test_random_graphs(spark):
         assert {r["node"]: (r["cluster"], r["size"]) for r in got} == want
 
 
+def test_a_link_is_held_once(spark):
+    edges = spark.createDataFrame([("b", "a"), ("a", "b"), ("a", "b"), ("c", "c"), ("c", "b"), ("a", None)], "src string, dst string")
+    assert sorted(map(tuple, links(edges).collect())) == [("a", "b"), ("b", "c")]
+
+
 def test_team_clusters_on_the_small_tables(spark, small):
     t = pq.read_table(os.path.join(small, "fixtures.parquet"),
                       columns=["home_team", "away_team"]).to_pylist()
