@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from matchcast.operators.fitting import fit_goal_rates
+from matchcast.operators.fitting import fit_goal_rates, packed
 from matchcast.plans.jobs import fitted_markets
 from tests.rows import matches
 
@@ -84,6 +84,16 @@ def test_leagues_that_hardly_meet_are_fitted_in_few_steps(spark):
     assert (got["L0 T0"]["matches"], got["L1 T0"]["matches"]) == (21, 20)
 
 
+def test_pairs_are_packed_into_one_row_per_block(spark):
+    rows = [(7, 3, 1.0, 2.0, 0.0, True), (3, 7, 2.0, 1.0, 4.0, True), (9, 3, 1.0, 0.0, 5.0, False)]
+    pairs = spark.createDataFrame(rows, "hi long, ai long, n double, yh double, ya double, same boolean").coalesce(1)
+    [block] = packed(pairs).collect()
+    ids, at = np.frombuffer(block["ids"], "int64"), np.frombuffer(block["at"], "int32").reshape(2, -1)
+    totals, same = np.frombuffer(block["totals"]).reshape(3, -1), np.frombuffer(block["same"], "int8")
+    assert ids.tolist() == [3, 7, 9]
+    assert sorted(zip(*ids[at].tolist(), *totals.tolist(), same.tolist())) == sorted(rows)
+
+
 def test_fitted_rates_give_the_means_and_markets_worked_by_hand(spark):
     fitted = spark.createDataFrame([("X", 0.3, -0.1, 4, 0.2, 0.1), ("Y", -0.2, 0.4, 4, 0.2, 0.1)],
                                    "team string, attack double, defence double, matches long, intercept double, home_adv double")
