@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from matchcast.operators.skew import hot_keys, salted_lookup
+from matchcast.sources.tables import spread
 
 
 def test_salted_equals_plain_join(spark):
@@ -45,3 +46,12 @@ def test_hot_list_is_bounded_by_the_rows(spark):
     found = hot_keys(table, ["team"], "n", hot_rows=900).collect()
     assert {r["team"] for r in found} == {str(i) for i in range(901, 1000)}
     assert len(found) <= sum(range(1000)) / 900
+
+
+def test_only_scans_of_few_partitions_are_shuffled(spark):
+    slots = spark.sparkContext.defaultParallelism
+    for partitions in {max(slots - 1, 1), slots, (slots + 1) // 2}:
+        rows = spark.range(0, 100, 1, partitions)
+        assert spread(rows, ["id"]) is rows
+    one = spark.range(0, 100, 1, 1)
+    assert spread(one, ["id"]).rdd.getNumPartitions() == (slots if slots > 2 else 1)
